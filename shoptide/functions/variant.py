@@ -67,7 +67,7 @@ def integer_or_text(value: Column) -> Column:
     as_text = text(value)
     return F.coalesce(
         integer(value),
-        F.when(as_text.rlike(INTEGER_TEXT), F.try_cast(as_text, "bigint")))
+        F.when(as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint")))
 
 
 def money(value: Column) -> Column:
