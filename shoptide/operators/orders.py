@@ -43,6 +43,11 @@ def status_of(data_get) -> Column:
     return F.coalesce(V.as_string(data_get("order_status")), V.as_string(data_get("order_statue")))
 
 
+def _arrival(routed: DataFrame, name: str) -> list[Column]:
+    """The message arrival time, when the input carries it (streams use it for watermarks)."""
+    return [F.col("ingest_time").alias(name)] if "ingest_time" in routed.columns else []
+
+
 def parse_headers(routed: DataFrame, topic: str = HEADER_TOPIC) -> DataFrame:
     """Typed order headers with ``reject`` (null when accepted)."""
     create_time = V.text(_get("create_time"))
@@ -58,7 +63,7 @@ def parse_headers(routed: DataFrame, topic: str = HEADER_TOPIC) -> DataFrame:
         create_time.alias("create_time"), seconds.alias("header_sec"),
         T.seconds_to_date_text(seconds).alias("create_date"),
         T.seconds_to_hour_text(seconds).alias("create_hour"),
-        reject.alias("reject"))
+        reject.alias("reject"), *_arrival(routed, "header_ingest"))
 
 
 def parse_lines(routed: DataFrame, topic: str = LINE_TOPIC) -> DataFrame:
@@ -76,7 +81,8 @@ def parse_lines(routed: DataFrame, topic: str = LINE_TOPIC) -> DataFrame:
         V.integer_or_text(_get("sku_num")).alias("sku_num"),
         *[V.money(_get(c)).alias(c) for c in ("split_total_amount", "split_activity_amount",
                                               "split_coupon_amount")],
-        create_time.alias("line_create_time"), seconds.alias("line_sec"), reject.alias("reject"))
+        create_time.alias("line_create_time"), seconds.alias("line_sec"), reject.alias("reject"),
+        *_arrival(routed, "line_ingest"))
 
 
 def accepted(df: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink: Callable[[DataFrame,
     return writer.start()
 
 
-def _clock(ts: F.Column, clamp_ms: int | None) -> F.Column:
+def _clock(ts: F.Column, clamp_ms: int | None, arrival: str = "ingest_time") -> F.Column:
     """Event time for watermarking: the event time, or arrival minus ``clamp_ms`` when later.
 
     With a clamp, a row that arrives long after its event time still counts
@@ -55,7 +55,7 @@ def _clock(ts: F.Column, clamp_ms: int | None) -> F.Column:
     """
     if clamp_ms is None:
         return ts
-    return F.greatest(ts, F.unix_millis(F.col("ingest_time")) - F.lit(clamp_ms))
+    return F.greatest(ts, F.unix_millis(F.col(arrival)) - F.lit(clamp_ms))
 
 
 # Behaviour logs ---------------------------------------------------------------
@@ -252,8 +252,8 @@ def start_order_wide(spark: SparkSession, facts_folder: str, dims_root: str, out
     headers = O.accepted(O.parse_headers(_fact_stream(spark, facts_folder, O.HEADER_TOPIC, max_files_per_trigger)
 ))
     lines = O.accepted(O.parse_lines(_fact_stream(spark, facts_folder, O.LINE_TOPIC, max_files_per_trigger)))
-    headers = _with_join_clock(headers, "header_sec", "h", clamp_ms, delay)
-    lines = _with_join_clock(lines, "line_sec", "l", clamp_ms, delay)
+    headers = _with_join_clock(headers, "header_sec", "header_ingest", "h", clamp_ms, delay)
+    lines = _with_join_clock(lines, "line_sec", "line_ingest", "l", clamp_ms, delay)
     window = F.expr(f"INTERVAL {state_window}")
     cond = ((lines["line_order_id"] == headers["order_id"])
             & lines["line_sec"].between(headers["header_sec"] + F.lit(lower_s), headers["header_sec"] + F.lit(upper_s))
@@ -269,9 +269,10 @@ def start_order_wide(spark: SparkSession, facts_folder: str, dims_root: str, out
     return _start(wide, "order_wide", checkpoint, sink, trigger)
 
 
-def _with_join_clock(df: DataFrame, seconds_col: str, prefix: str, clamp_ms: int | None, delay: str) -> DataFrame:
+def _with_join_clock(df: DataFrame, seconds_col: str, arrival: str, prefix: str, clamp_ms: int | None,
+                     delay: str) -> DataFrame:
     ms = F.col(seconds_col) * 1000
-    clock = _clock(ms, clamp_ms)
+    clock = _clock(ms, clamp_ms, arrival)
     return df.withColumn(f"{prefix}_time", F.timestamp_millis(clock)).withWatermark(f"{prefix}_time", delay)
 
 
@@ -300,3 +301,54 @@ def end_of_input_marker(spark: SparkSession, seq: int) -> DataFrame:
              % (END_OF_INPUT_DEVICE, END_OF_INPUT_TS))
     return spark.createDataFrame([(seq, value)], "seq LONG, value STRING").select(
         "seq", F.timestamp_millis(F.lit(END_OF_INPUT_TS)).alias("ingest_time"), "value")
+
+
+def end_of_input_access(spark: SparkSession) -> DataFrame:
+    """A page access that closes a bounded replay: its time lies two centuries
+    ahead, so every open window closes; its region is null and its window is
+    dropped by ``without_end_marker``."""
+    return spark.createDataFrame([(None, None)], "region STRING, user_id STRING").select(
+        F.timestamp_millis(F.lit(END_OF_INPUT_TS)).alias("access_time"), "region", "user_id")
+
+
+def without_end_marker(counts: DataFrame) -> DataFrame:
+    return counts.where(F.col("win_start") < F.timestamp_millis(F.lit(END_OF_INPUT_TS)))
+
+
+def line_price_lookup(routed: DataFrame, store: DimensionStore) -> DataFrame:
+    """Order lines of a micro-batch looked up in the newest published product dimension.
+
+    Called before the batch's own dimension changes are applied, so an update
+    is visible from the next micro-batch on.  Columns: line_seq, sku_id (text),
+    found, price (stored text).
+    """
+    probes = (C.with_text_data(routed.where(F.col("sink_table") == O.LINE_TOPIC))
+              .select(F.col("seq").alias("line_seq"), F.try_element_at("text_data", F.lit("sku_id")).alias("sku_id")))
+    skus = store.rows("dim_sku_info", ["price"])
+    return D.lookup(probes, F.col("sku_id"), skus, ["price"]).select("line_seq", "sku_id", "found", "price")
+
+
+def start_daily_uv_count(spark: SparkSession, visits_folder: str, output: str, checkpoint: str,
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running unique-visitor counts per day from the unique-visit output.
+
+    A streaming aggregation keeps the per-day counts in state, so they survive
+    restarts; each micro-batch rewrites the result table with the current counts.
+    """
+    schema = "mid STRING, day STRING, ts LONG, seq LONG, page_id STRING, is_new STRING"
+    visits = read_topic_stream(spark, visits_folder, spark.createDataFrame([], schema).schema, max_files_per_trigger)
+    counts = visits.groupBy("day").agg(F.count(F.lit(1)).alias("uv"),
+                                       F.count(F.when(F.col("is_new") == "1", 1)).alias("new_uv"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(output)
+
+    writer = (counts.writeStream.queryName("daily_uv_count").outputMode("complete")
+              .option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(**(trigger or AVAILABLE_NOW)))
+    return writer.start()
+
+
+def page_topic(repaired_logs: DataFrame) -> DataFrame:
+    """The page-log topic (seq, ingest_time, value) from repaired logs, as the log split writes it."""
+    logs = repaired_logs.where(~F.col("is_start"))
+    return logs.select("seq", "ingest_time", L.repaired_document(logs).alias("value"))
