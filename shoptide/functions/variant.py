@@ -9,7 +9,7 @@ tell text from numbers and integers from decimals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^-?[0-9]+$"
@@ -20,6 +20,17 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: str = "value", name: str = "doc") -> DataFrame:
+    """``df`` with column ``name`` holding the parsed ``text``, parsed exactly once per row.
+
+    The parse is produced by a one-row generator.  Catalyst substitutes a
+    projected expression into every filter it pushes below the projection, so
+    a plain ``withColumn`` would re-parse the message once per predicate on
+    the document; predicates on a generator's output stay above it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(F.col(text)).alias(name)))))
+
+
 def field(doc: Column, path: str) -> Column:
     """The variant at ``path`` (``$.a.b``); null when absent or not reachable."""
     return F.try_variant_get(doc, path, "variant")

@@ -30,7 +30,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     """Parse change messages and judge each: adds doc, reason (null when valid),
     table, type (as sent), op_type (bootstrap-insert read as insert), ts, xid, data
     (map<string, variant>)."""
-    parsed = raw.withColumn("doc", V.parse(F.col("value")))
+    parsed = V.with_parsed(raw)
     table = V.field(_doc(), "$.table")
     data = V.object_map(V.field(_doc(), "$.data"))
     kind = V.text(V.field(_doc(), "$.type"))

@@ -29,7 +29,7 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     Adds ``doc`` (variant), ``reason`` (null when valid), ``mid``, ``ts`` and
     the original ``is_new`` text.
     """
-    parsed = raw.withColumn("doc", V.parse(F.col("value")))
+    parsed = V.with_parsed(raw)
     common = V.field(_doc(), "$.common")
     mid = V.field(_doc(), "$.common.mid")
     ts = V.field(_doc(), "$.ts")

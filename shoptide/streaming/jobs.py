@@ -85,7 +85,7 @@ def start_log_split(spark: SparkSession, source: str, output: str, checkpoint: s
         try:
             write_batch(batch.where(F.col("reason").isNotNull()).select("seq", "ingest_time", "value", "reason"),
                         f"{output}/rejects", batch_id)
-            logs = batch.where(F.col("reason").isNull()).withColumn("doc", V.parse(F.col("value")))
+            logs = V.with_parsed(batch.where(F.col("reason").isNull()))
             docs = logs.withColumn("value", L.repaired_document(logs))
             write_batch(docs.where(F.col("is_start")).select("seq", "ingest_time", "value"),
                         f"{output}/start", batch_id)
