@@ -129,18 +129,22 @@ def action_rows(pages: DataFrame) -> DataFrame:
 def split_rows(repaired: DataFrame) -> DataFrame:
     """The log split as rows: kind, seq, display_index, mid, ts, is_new, page_id.
 
-    Start and page logs come from one pass over the repaired logs; display
-    rows are exploded from the same page logs.
+    One generator emits, per log, its own row followed by one row per display
+    element of a page log, so start, page and display rows come from a single
+    pass over the parsed logs.
     """
-    logs = repaired.select(
-        F.when(F.col("is_start"), "start").otherwise("page").alias("kind"),
-        "seq", F.lit(None).cast("int").alias("display_index"),
-        "mid", "ts", "is_new", "page_id")
-    displays = display_rows(page_logs(repaired)).select(
-        F.lit("display").alias("kind"), "seq", "display_index",
+    own = F.struct(F.when(F.col("is_start"), "start").otherwise("page").alias("kind"),
+                   F.lit(None).cast("int").alias("display_index"), F.col("mid").alias("mid"),
+                   F.col("ts").alias("ts"), F.col("is_new").alias("is_new"))
+    elements = F.coalesce(F.try_variant_get(_doc(), "$.displays", "array<variant>"),
+                          F.array().cast("array<variant>"))
+    shown = F.transform(elements, lambda _el, i: F.struct(
+        F.lit("display").alias("kind"), (i + 1).cast("int").alias("display_index"),
         F.lit(None).cast("string").alias("mid"), F.lit(None).cast("bigint").alias("ts"),
-        F.lit(None).cast("string").alias("is_new"), "page_id")
-    return logs.unionByName(displays)
+        F.lit(None).cast("string").alias("is_new")))
+    rows = F.when(F.col("is_start"), F.array(own)).otherwise(F.concat(F.array(own), shown))
+    return (repaired.select("seq", "page_id", F.inline(rows))
+            .select("kind", "seq", "display_index", "mid", "ts", "is_new", "page_id"))
 
 
 def _with_entry(obj: Column, key: str, value: Column) -> Column:

@@ -187,11 +187,10 @@ def order_join_misses(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Wide rows whose province, user or product lookup found nothing, per dimension."""
     wide = order_wide(spark, folder)
-    parts = []
-    for dim, key in (("province", "province_id"), ("user", "user_id"), ("sku", "sku_id")):
-        parts.append(wide.where(~F.col(f"{dim}_found"))
-                     .select(F.lit(dim).alias("dimension"), F.col(key).cast("string").alias("key")))
-    missed = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    checks = F.array(*[F.struct(F.lit(dim).alias("dimension"), F.col(key).cast("string").alias("key"),
+                                F.col(f"{dim}_found").alias("found"))
+                       for dim, key in (("province", "province_id"), ("user", "user_id"), ("sku", "sku_id"))])
+    missed = wide.select(F.inline(checks)).where(~F.col("found"))
     return (missed.groupBy("dimension")
             .agg(F.count(F.lit(1)).alias("missing_rows"), F.count_distinct("key").alias("missing_keys")))
 
