@@ -360,3 +360,23 @@ SELECT substr(created, 1, 10) AS create_date, count(*) AS orders, count(*) FILTE
        count(*) FILTER (WHERE latest = '1003') / count(*)::DOUBLE AS cancel_rate
 FROM per_order WHERE created IS NOT NULL GROUP BY 1
 """)
+
+CDC_VALID_FILTER_SQL = _with("""
+SELECT seq, tbl AS "table", typ AS type FROM changes
+""")
+
+CDC_NORMALIZE_TYPE_SQL = _with("""
+SELECT seq, typ AS type, op_type FROM changes
+""")
+
+CDC_SPLIT_SQL = _with("""
+SELECT seq, source_table, operate_type,
+  CASE sink_type WHEN 'kafka' THEN 'fact' WHEN 'hbase' THEN 'dimension' ELSE 'none' END AS stream, sink_table
+FROM matched
+""")
+
+ORDER_INTERVAL_JOIN_SQL = _orders("""
+SELECT h.header_seq, l.line_seq, h.order_id, l.detail_id, l.line_sec - h.header_sec AS gap_s
+FROM ok_headers h JOIN ok_lines l ON l.line_order_id = h.order_id
+  AND l.line_sec BETWEEN h.header_sec - 5 AND h.header_sec + 5
+""")

@@ -273,3 +273,23 @@ FROM pages GROUP BY 1, 2, 3, 4, 5
 APPROX_DEVICE_COUNT_DAILY_SQL = _with("""
 SELECT day, count(DISTINCT mid) AS devices FROM logs GROUP BY day
 """)
+
+LOG_SPLIT_START_SQL = _with("""
+SELECT seq, mid, ts, is_new_fixed AS is_new FROM repaired WHERE is_start
+""")
+
+LOG_SPLIT_PAGE_SQL = _with("""
+SELECT seq, mid, ts, is_new_fixed AS is_new, page_id FROM pages
+""")
+
+LOG_EXPLODE_DISPLAYS_SQL = _with("""
+SELECT seq, CAST(display_index AS INT) AS display_index, page_id FROM displays
+""")
+
+ENTRY_PAGE_FILTER_SQL = _with("""
+SELECT seq, mid, ts, page_id FROM pages WHERE is_entry
+""")
+
+NEW_VISITOR_REPAIR_SQL = _with("""
+SELECT seq, mid, ts, is_new_sent, is_new_fixed AS is_new FROM repaired
+""")
