@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions import timekeys as T
+from shoptide.sinks.batches import write_csv
 from shoptide.sources.tables import read_table
 
 # Tumbling window over the page-access view: count(region) per region and
@@ -29,6 +30,11 @@ def region_pv(spark: SparkSession, folder: str) -> DataFrame:
     return region_pv_sql(spark, read_table(spark, folder, "page_access"))
 
 
+def export_region_pv(spark: SparkSession, folder: str, output: str) -> None:
+    """Write the two-minute region counts as CSV files."""
+    write_csv(region_pv(spark, folder), output)
+
+
 def region_pv_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Page accesses and distinct users per region and UTC day."""
     return (read_table(spark, folder, "page_access")

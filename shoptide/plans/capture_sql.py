@@ -65,3 +65,19 @@ SELECT CAST(to_timestamp(epoch_ms(access_time) // 86400000 * 86400) AS DATE) AS
        count(DISTINCT user_id) AS users
 FROM page_access GROUP BY 1, 2
 """
+
+
+def _coupon_order_join() -> str:
+    from shoptide.plans.changes_sql import ORDERS_CTE, ROUTED_CHANGES_CTE
+    return ("WITH " + CAPTURED_CTE + "," + ROUTED_CHANGES_CTE + ORDERS_CTE + """
+, first_headers AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY header_seq) AS rn
+                                   FROM ok_headers) WHERE rn = 1)
+SELECT g.id, g.order_id, h.order_id IS NOT NULL AS order_found,
+       CASE WHEN h.order_id IS NOT NULL THEN h.user_id IS NOT DISTINCT FROM g.user_id END AS same_user,
+       h.total_amount AS order_total
+FROM coupon_state g LEFT JOIN first_headers h ON h.order_id = g.order_id
+WHERE g.order_id IS NOT NULL
+""")
+
+
+COUPON_ORDER_JOIN_SQL = _coupon_order_join()

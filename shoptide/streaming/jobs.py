@@ -352,3 +352,11 @@ def page_topic(repaired_logs: DataFrame) -> DataFrame:
     """The page-log topic (seq, ingest_time, value) from repaired logs, as the log split writes it."""
     logs = repaired_logs.where(~F.col("is_start"))
     return logs.select("seq", "ingest_time", L.repaired_document(logs).alias("value"))
+
+
+def start_console(df: DataFrame, label: str, checkpoint: str, trigger: dict | None = None,
+                  rows: int = 20) -> StreamingQuery:
+    """Print a stream to the driver's console, each row tagged with ``label``, for inspection."""
+    labelled = df.select(F.lit(label).alias("stream"), "*")
+    return (labelled.writeStream.format("console").option("truncate", "false").option("numRows", rows)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())

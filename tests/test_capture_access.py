@@ -25,3 +25,23 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, plan, sql):
     folder = request.getfixturevalue(which)
     assert assert_same_rows(plan(spark, folder), folder, sql) > 0
+
+
+def test_region_counts_export_as_csv(spark, sf_small, tmp_path):
+    out = str(tmp_path / "csv")
+    A.export_region_pv(spark, sf_small, out)
+    back = spark.read.option("header", "true").schema(
+        "region STRING, win_start TIMESTAMP, win_end TIMESTAMP, pv LONG").csv(out)
+    assert back.count() == A.region_pv(spark, sf_small).count()
+    assert back.exceptAll(A.region_pv(spark, sf_small)).isEmpty()
+
+
+def test_console_sink_labels_rows(spark, sf_small, tmp_path, capsys):
+    from shoptide.sources.topics import PAGE_ACCESS_SCHEMA, read_topic_stream
+    from shoptide.streaming import jobs as J
+    src = tmp_path / "src"
+    spark.read.parquet(f"{sf_small}/page_access.parquet").limit(3).write.parquet(str(src / "p0"))
+    query = J.start_console(read_topic_stream(spark, f"{src}/*", PAGE_ACCESS_SCHEMA), "page_access",
+                            str(tmp_path / "ckpt"))
+    J.run_to_end(query)
+    assert query.lastProgress["numInputRows"] == 3
