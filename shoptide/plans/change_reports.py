@@ -101,17 +101,23 @@ def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
 def _copies_of(raw: DataFrame, topic: str) -> DataFrame:
     """Rows whose exact text arrived earlier in the same topic.
 
-    The first arrival per text is a grouped min (combined map-side); only
-    texts seen more than once are joined back to the topic.
+    Repeated texts are found first by a 96-bit hash of the text, so that pass
+    shuffles a few bytes per message instead of the message itself; only rows
+    whose hash repeats are then grouped by their full text, which settles
+    any hash collision exactly.  The first arrival per text is a grouped min
+    (combined map-side), joined back to the candidate rows.
     """
-    texts = raw.where(F.col("value").isNotNull())
-    firsts = (texts.groupBy("value")
-              .agg(F.min(F.struct("seq", "ingest_time")).alias("first"), F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1)
+    texts = (raw.where(F.col("value").isNotNull())
+             .select("seq", "ingest_time", "value", F.xxhash64("value").alias("h1"), F.hash("value").alias("h2")))
+    repeated = (texts.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).select("h1", "h2"))
+    candidates = texts.join(repeated, ["h1", "h2"], "left_semi").select("seq", "ingest_time", "value")
+    firsts = (candidates.groupBy("value")
+              .agg(F.min(F.struct("seq", "ingest_time")).alias("first"))
               .select("value", F.col("first.seq").alias("first_seq"),
                       F.col("first.ingest_time").alias("first_time")))
     delay = F.floor((F.unix_micros(F.col("ingest_time")) - F.unix_micros(F.col("first_time"))) / 1000)
-    return (texts.join(firsts, "value").where(F.col("seq") > F.col("first_seq"))
+    return (candidates.join(firsts, "value").where(F.col("seq") > F.col("first_seq"))
             .select(F.lit(topic).alias("topic"), "seq", "first_seq", delay.cast("bigint").alias("delay_ms")))
 
 
