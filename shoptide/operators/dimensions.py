@@ -66,6 +66,26 @@ def dimension_rows(state: DataFrame, dim_table: str, columns: list[str]) -> Data
             .agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in columns]))
 
 
+def dimension_tables(state: DataFrame, columns: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """Wide rows of several dimension tables from one pivot of the state.
+
+    All tables are pivoted in a single aggregate keyed by (table, key), and
+    each table is then selected by a column the aggregate computes.  A filter
+    on an aggregate's result stays above it, so every table reads the same
+    aggregate and its shuffle is computed once; filtering on the grouping
+    key instead would be pushed below the aggregate and repeat it per table.
+    Every table keeps all pivoted columns for the same reason: pruning each
+    to its own columns would give each table a different aggregate.
+    """
+    wanted = sorted({c for cols in columns.values() for c in cols})
+    pivot = (state.where(F.col("dim_table").isin(list(columns)) & F.col("column").isin(wanted))
+             .groupBy(F.struct("dim_table", "row_key").alias("_row"))
+             .agg(F.first("dim_table").alias("_table"),
+                  *[F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in wanted])
+             .select(F.col("_row.row_key").alias("row_key"), "_table", *wanted))
+    return {table: pivot.where(F.col("_table") == table).select("row_key", *wanted) for table in columns}
+
+
 def history(dim_changes: DataFrame) -> DataFrame:
     """Versions of every dimension row with validity intervals by change time.
 

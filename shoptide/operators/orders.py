@@ -48,6 +48,62 @@ def _arrival(routed: DataFrame, name: str) -> list[Column]:
     return [F.col("ingest_time").alias(name)] if "ingest_time" in routed.columns else []
 
 
+def order_facts(routed: DataFrame) -> DataFrame:
+    """Accepted routed headers and lines as one DataFrame: kind 0 for a header, 1 for a line.
+
+    Columns: kind, seq, order_key (the order id), sec (creation time in
+    seconds) and data (the kept fields).  Typed fields are read from ``data``
+    later, so every consumer needs the same five columns.
+    """
+    facts = routed.where(F.col("sink_table").isin(HEADER_TOPIC, LINE_TOPIC))
+    is_line = F.col("sink_table") == LINE_TOPIC
+    seconds = T.datetime_text_to_seconds(V.text(_get("create_time")))
+    own_id = V.integer_or_text(_get("id"))
+    order_key = F.when(is_line, V.integer_or_text(_get("order_id"))).otherwise(own_id)
+    accepted_row = own_id.isNotNull() & order_key.isNotNull() & seconds.isNotNull()
+    return facts.where(accepted_row).select(
+        F.when(is_line, 1).otherwise(0).alias("kind"), "seq", order_key.alias("order_key"),
+        seconds.alias("sec"), "data")
+
+
+def order_pairs(routed: DataFrame, lower_s: int = -DEFAULT_BAND_S, upper_s: int = DEFAULT_BAND_S) -> DataFrame:
+    """The interval join as a self-join of the order facts: headers left, lines right.
+
+    Both join inputs are the same order facts with the same columns, so Spark
+    scans, parses and shuffles the change topic once for both sides (one side
+    reuses the other's shuffle); ``h.kind < l.kind`` pairs a header with a
+    line without a one-sided filter that would make the sides differ.
+    Returns the wide-row columns of each pair.
+    """
+    facts = order_facts(routed)
+    h, l = facts.alias("h"), facts.alias("l")
+    cond = ((F.col("h.order_key") == F.col("l.order_key")) & (F.col("h.kind") < F.col("l.kind"))
+            & F.col("l.sec").between(F.col("h.sec") + F.lit(lower_s), F.col("h.sec") + F.lit(upper_s)))
+
+    def header(name: str) -> Column:
+        return F.try_element_at(F.col("h.data"), F.lit(name))
+
+    def line(name: str) -> Column:
+        return F.try_element_at(F.col("l.data"), F.lit(name))
+
+    return h.join(l, cond, "inner").select(
+        F.col("h.seq").alias("header_seq"), F.col("l.seq").alias("line_seq"),
+        F.col("h.order_key").alias("order_id"), V.integer_or_text(line("id")).alias("detail_id"),
+        status_of(header).alias("order_status"),
+        V.integer_or_text(header("province_id")).alias("province_id"),
+        V.integer_or_text(header("user_id")).alias("user_id"),
+        *[V.money(header(c)).alias(c) for c in ("total_amount", "activity_reduce_amount", "coupon_reduce_amount",
+                                                "original_total_amount", "feight_fee")],
+        V.text(header("create_time")).alias("create_time"),
+        T.seconds_to_date_text(F.col("h.sec")).alias("create_date"),
+        T.seconds_to_hour_text(F.col("h.sec")).alias("create_hour"),
+        V.integer_or_text(line("sku_id")).alias("sku_id"), V.as_string(line("sku_name")).alias("sku_name"),
+        V.money(line("order_price")).alias("order_price"), V.integer_or_text(line("sku_num")).alias("sku_num"),
+        *[V.money(line(c)).alias(c) for c in ("split_total_amount", "split_activity_amount", "split_coupon_amount")],
+        F.lit(None).cast(MONEY).alias("split_feight_fee"),
+        F.lit(None).cast("string").alias("expire_time"), F.lit(None).cast("string").alias("operate_time"))
+
+
 def parse_headers(routed: DataFrame, topic: str = HEADER_TOPIC) -> DataFrame:
     """Typed order headers with ``reject`` (null when accepted)."""
     create_time = V.text(_get("create_time"))
@@ -130,9 +186,9 @@ def enrich_wide(wide: DataFrame, state: DataFrame) -> DataFrame:
     Keys compare as text.  Also adds ``province_found``, ``user_found`` and
     ``sku_found`` so misses can be told from empty attributes.
     """
-    province = D.dimension_rows(state, "dim_base_province", PROVINCE_COLUMNS)
-    user = D.dimension_rows(state, "dim_user_info", USER_COLUMNS)
-    sku = D.dimension_rows(state, "dim_sku_info", SKU_COLUMNS)
+    tables = D.dimension_tables(state, {"dim_base_province": PROVINCE_COLUMNS, "dim_user_info": USER_COLUMNS,
+                                        "dim_sku_info": SKU_COLUMNS})
+    province, user, sku = tables["dim_base_province"], tables["dim_user_info"], tables["dim_sku_info"]
     out = D.enrich(wide, province, F.col("province_id"), {
         "province_name": "name", "province_area_code": "area_code", "province_iso_code": "iso_code",
         "province_3166_2_code": "iso_3166_2", "province_found": lambda d: F.lit(True)})
@@ -151,9 +207,7 @@ def enrich_wide(wide: DataFrame, state: DataFrame) -> DataFrame:
 def order_wide(routed: DataFrame, state: DataFrame, lower_s: int = -DEFAULT_BAND_S,
                upper_s: int = DEFAULT_BAND_S) -> DataFrame:
     """Wide order rows from routed changes and the dimension state (with found flags)."""
-    headers = accepted(parse_headers(routed))
-    lines = accepted(parse_lines(routed))
-    wide = wide_rows(interval_join(headers, lines, lower_s, upper_s))
+    wide = order_pairs(routed, lower_s, upper_s)
     return enrich_wide(wide, state).select(*WIDE_COLUMNS, "province_found", "user_found", "sku_found")
 
 
