@@ -147,16 +147,20 @@ def lookup(probes: DataFrame, probe_key: Column, dim_rows: DataFrame, columns: l
             .drop("probe_value", "lookup_value"))
 
 
-def enrich(facts: DataFrame, dim_rows: DataFrame, key: Column, outputs: dict[str, Column],
-           on: str = "row_key") -> DataFrame:
+def enrich(facts: DataFrame, dim_rows: DataFrame, key: Column, outputs: dict,
+           on: str = "row_key", unique: bool = False) -> DataFrame:
     """Add dimension attributes to facts; the caller chooses the key and the outputs.
 
-    ``outputs`` maps an output column to an expression over the dimension row's
-    columns.  A fact without a match passes unchanged: new output columns are
-    null and existing ones keep their values.
+    ``outputs`` maps an output column to a dimension column name or to a
+    function of the dimension columns.  A fact without a match passes
+    unchanged: new output columns are null and existing ones keep their
+    values.  With ``unique`` (the lookup column is the table's key) the
+    dimension is joined as it is; otherwise the lowest row key wins among
+    several matches.
     """
     dim_cols = [c for c in dim_rows.columns if c != on]
-    hits = first_match(dim_rows, on, dim_cols)
+    hits = (dim_rows.where(F.col(on).isNotNull()).withColumnRenamed(on, "lookup_value") if unique
+            else first_match(dim_rows, on, dim_cols))
     prefixed = hits.select(F.col("lookup_value").alias("_dim_key"),
                            *[F.col(c).alias(f"_dim_{c}") for c in dim_cols])
     joined = facts.withColumn("_fact_key", key.cast("string")).join(

@@ -191,14 +191,14 @@ def enrich_wide(wide: DataFrame, state: DataFrame) -> DataFrame:
     province, user, sku = tables["dim_base_province"], tables["dim_user_info"], tables["dim_sku_info"]
     out = D.enrich(wide, province, F.col("province_id"), {
         "province_name": "name", "province_area_code": "area_code", "province_iso_code": "iso_code",
-        "province_3166_2_code": "iso_3166_2", "province_found": lambda d: F.lit(True)})
+        "province_3166_2_code": "iso_3166_2", "province_found": lambda d: F.lit(True)}, unique=True)
     out = D.enrich(out, user, F.col("user_id"), {
-        "user_gender": "gender", "user_birthday": "birthday", "user_found": lambda d: F.lit(True)})
+        "user_gender": "gender", "user_birthday": "birthday", "user_found": lambda d: F.lit(True)}, unique=True)
     out = D.enrich(out, sku, F.col("sku_id"), {
         "spu_id": lambda d: d["spu_id"].try_cast("bigint"),
         "tm_id": lambda d: d["tm_id"].try_cast("bigint"),
         "category3_id": lambda d: d["category3_id"].try_cast("bigint"),
-        "sku_found": lambda d: F.lit(True)})
+        "sku_found": lambda d: F.lit(True)}, unique=True)
     return (out.withColumn("user_age", whole_years(F.col("user_birthday"), F.col("create_date")))
             .drop("user_birthday")
             .fillna(False, subset=["province_found", "user_found", "sku_found"]))

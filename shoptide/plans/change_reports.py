@@ -314,7 +314,7 @@ def payment_user_enrich(spark: SparkSession, folder: str) -> DataFrame:
     first_headers = O.first_per_key(headers, "order_id", ["header_seq"])
     payments = _payments(routed)
     enriched = D.enrich(payments, users, F.col("pay_user_id"),
-                        {"user_level": "user_level", "user_gender": "gender"})
+                        {"user_level": "user_level", "user_gender": "gender"}, unique=True)
     with_province = enriched.join(first_headers, enriched["pay_order_id"] == first_headers["order_id"], "left")
     return with_province.select(
         "payment_seq", "payment_id", F.col("pay_order_id").alias("order_id"),
@@ -333,4 +333,4 @@ def user_order_summary(spark: SparkSession, folder: str) -> DataFrame:
                      F.min("create_time").alias("first_order_time"),
                      F.max("create_time").alias("last_order_time")))
     users = D.dimension_rows(state, "dim_user_info", ["user_level"])
-    return D.enrich(per_user, users, F.col("user_id"), {"user_level": "user_level"})
+    return D.enrich(per_user, users, F.col("user_id"), {"user_level": "user_level"}, unique=True)
