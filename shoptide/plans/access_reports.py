@@ -47,3 +47,11 @@ def approx_region_users_daily(spark: SparkSession, folder: str, rsd: float = 0.0
     return (read_table(spark, folder, "page_access")
             .groupBy(T.utc_date_of_timestamp(F.col("access_time")).alias("day"), "region")
             .agg(F.approx_count_distinct("user_id", rsd).alias("users")))
+
+
+# Reports this module offers, by function name.
+REPORTS = (
+    "region_pv",
+    "region_pv_daily",
+    "approx_region_users_daily",
+)

@@ -58,3 +58,13 @@ def coupon_order_join(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("id", "order_id", found.alias("order_found"),
                          F.when(found, F.col("h_user_id").eqNullSafe(F.col("user_id"))).alias("same_user"),
                          F.col("total_amount").alias("order_total"))
+
+
+# Reports this module offers, by function name.
+REPORTS = (
+    "change_capture",
+    "capture_route",
+    "coupon_use_state",
+    "coupon_redemption_daily",
+    "coupon_order_join",
+)

@@ -334,3 +334,33 @@ def user_order_summary(spark: SparkSession, folder: str) -> DataFrame:
                      F.max("create_time").alias("last_order_time")))
     users = D.dimension_rows(state, "dim_user_info", ["user_level"])
     return D.enrich(per_user, users, F.col("user_id"), {"user_level": "user_level"}, unique=True)
+
+
+# Reports this module offers, by function name.
+REPORTS = (
+    "change_rejects",
+    "cdc_route",
+    "unrouted_changes",
+    "route_rules_load",
+    "dim_table_ddl",
+    "change_counts_hourly",
+    "replication_lag_hourly",
+    "duplicate_messages",
+    "dim_sync",
+    "dim_history",
+    "dim_lookup",
+    "dim_sku_snapshot",
+    "order_wide_rows",
+    "order_wide_backfill",
+    "order_join_misses",
+    "enrich_misses",
+    "order_gmv_province_daily",
+    "sku_revenue_top",
+    "category_sales_daily",
+    "order_amount_check",
+    "order_status_latest",
+    "order_cancel_rate_daily",
+    "payment_order_join",
+    "payment_user_enrich",
+    "user_order_summary",
+)

@@ -357,3 +357,37 @@ def visitor_stats_window(spark: SparkSession, folder: str,
                  F.count(F.when(F.col("is_entry"), 1)).alias("sv"),
                  F.count(F.when(F.col("is_bounce"), 1)).alias("uj"),
                  F.coalesce(F.sum(_int_field("$.page.during_time")), F.lit(0)).cast("bigint").alias("dur_sum")))
+
+
+# Reports this module offers, by function name.
+REPORTS = (
+    "log_rejects",
+    "log_split",
+    "start_entry_stats",
+    "heavy_device_days",
+    "item_display_ctr",
+    "search_keyword_daily",
+    "device_profile",
+    "uid_device_links",
+    "app_version_adoption_daily",
+    "hourly_active_devices",
+    "page_view_daily",
+    "display_item_counts",
+    "new_visitor_daily",
+    "device_retention",
+    "page_sessions",
+    "page_transitions",
+    "conversion_funnel_daily",
+    "action_daily_counts",
+    "error_log_summary",
+    "late_log_rows",
+    "approx_device_count_daily",
+    "approx_page_duration_quantiles",
+    "approx_hot_items",
+    "unique_visit",
+    "bounce",
+    "daily_bounce_rate",
+    "entry_page_mix_daily",
+    "daily_uv_count",
+    "visitor_stats_window",
+)

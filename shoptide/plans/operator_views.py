@@ -109,6 +109,21 @@ def order_interval_join(spark: SparkSession, folder: str, lower_s: int = -O.DEFA
 
 def order_wide_project(spark: SparkSession, folder: str) -> DataFrame:
     """Joined pairs projected to wide rows, before dimension attributes are added."""
-    routed = routed_changes(spark, folder)
-    pairs = O.interval_join(O.accepted(O.parse_headers(routed)), O.accepted(O.parse_lines(routed)))
-    return O.wide_rows(pairs)
+    return O.order_pairs(routed_changes(spark, folder))
+
+
+# Reports this module offers, by function name.
+REPORTS = (
+    "json_parse",
+    "log_split_start",
+    "log_split_page",
+    "log_explode_displays",
+    "entry_page_filter",
+    "new_visitor_repair",
+    "order_parse",
+    "cdc_valid_filter",
+    "cdc_normalize_type",
+    "cdc_split",
+    "order_interval_join",
+    "order_wide_project",
+)

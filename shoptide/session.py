@@ -26,13 +26,35 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20,
+                minimum: int = 200, maximum: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Starts with about one shuffle partition per ``partition_bytes`` of input
+    (so a partition fits executor memory even before compression wins) and
+    lets adaptive execution merge small ones; scans split files at the same
+    size.  At 100 TB this gives the maximum of 100,000 partitions.
+    """
+    partitions = max(minimum, min(maximum, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(app_name: str = "shoptide", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the warehouse's execution settings."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the warehouse's execution settings.
+
+    ``input_bytes`` (the size of the topic tables to read) sizes the shuffle
+    partitions; explicit ``conf`` entries win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = sizing_conf(input_bytes) if input_bytes else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
