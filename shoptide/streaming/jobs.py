@@ -107,13 +107,23 @@ def _page_stream(spark: SparkSession, pages_topic: str, max_files_per_trigger: i
 
 
 def start_unique_visit(spark: SparkSession, pages_topic: str, output: str, checkpoint: str,
+                       retention_ms: int = 2 * 86_400_000, clamp_ms: int = 60_000, delay_ms: int = 120_000,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Publish each device's first-arrived entry page of every UTC day, once."""
+    """Publish each device's first-arrived entry page of every UTC day, once.
+
+    A device-day's mark stays in state for ``retention_ms`` after the day
+    ends (or after its latest row arrived, if later), so state does not grow
+    with the number of days seen.
+    """
     entries = (_page_stream(spark, pages_topic, max_files_per_trigger).where(F.col("is_entry"))
-               .select("mid", T.day_key(F.col("ts")).alias("day"), "ts", "seq", "page_id", "is_new"))
+               .withColumn("clock", _clock(F.col("ts"), clamp_ms))
+               .withColumn("event_time", F.timestamp_millis("clock"))
+               .withWatermark("event_time", f"{delay_ms} milliseconds")
+               .select("mid", T.day_key(F.col("ts")).alias("day"), "ts", "seq", "page_id", "is_new",
+                       "clock", "event_time"))
     firsts = entries.groupBy("mid", "day").applyInPandasWithState(
-        S.first_visit, "mid STRING, day STRING, ts LONG, seq LONG, page_id STRING, is_new STRING",
-        S.FIRST_VISIT_STATE, "append", "NoTimeout")
+        S.make_first_visit(retention_ms), "mid STRING, day STRING, ts LONG, seq LONG, page_id STRING, is_new STRING",
+        S.FIRST_VISIT_STATE, "append", "EventTimeTimeout")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, output, batch_id)
