@@ -27,7 +27,7 @@ def _doc() -> Column:
 
 
 def parse_changes(raw: DataFrame) -> DataFrame:
-    """Parse change messages and judge each: adds doc, reason (null when valid),
+    """Parse change messages and check each: adds doc, reason (null when valid),
     table, type (as sent), op_type (bootstrap-insert read as insert), ts, xid, data
     (map<string, variant>)."""
     parsed = V.with_parsed(raw)

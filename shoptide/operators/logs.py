@@ -24,7 +24,7 @@ def _doc() -> Column:
 
 
 def parse_logs(raw: DataFrame) -> DataFrame:
-    """Parse raw messages (seq, ingest_time, value) and judge each one.
+    """Parse raw messages (seq, ingest_time, value) and check each one.
 
     Adds ``doc`` (variant), ``reason`` (null when valid), ``mid``, ``ts`` and
     the original ``is_new`` text.

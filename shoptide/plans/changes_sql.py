@@ -9,7 +9,7 @@ plans.
 ROUTED_CHANGES_CTE = """
 raw_db AS (
   SELECT seq, ingest_time, value, CASE WHEN json_valid(value) THEN value END AS j FROM base_db),
-judged_db AS (
+checked_db AS (
   SELECT *, CASE
       WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
       WHEN coalesce(json_type(j, '$.table'), '') <> 'VARCHAR' THEN 'no_table'
@@ -22,7 +22,7 @@ changes AS (
     CASE WHEN typ = 'bootstrap-insert' THEN 'insert' ELSE typ END AS op_type,
     CASE WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.ts') AS BIGINT) END AS ts,
     json_keys(j, '$.data') AS data_keys
-  FROM judged_db WHERE reason IS NULL),
+  FROM checked_db WHERE reason IS NULL),
 matched AS (
   SELECT c.*, r.source_table, r.operate_type, r.sink_type, r.sink_table, r.sink_pk, r.sink_columns
   FROM changes c JOIN table_process r ON c.tbl = r.source_table AND c.op_type = r.operate_type),
@@ -143,7 +143,7 @@ def _orders(body: str) -> str:
 
 
 CHANGE_REJECTS_SQL = _with("""
-SELECT seq, ingest_time, value, reason FROM judged_db WHERE reason IS NOT NULL
+SELECT seq, ingest_time, value, reason FROM checked_db WHERE reason IS NOT NULL
 """)
 
 CDC_ROUTE_SQL = _with("""

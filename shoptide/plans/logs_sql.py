@@ -9,7 +9,7 @@ written independently of the Spark code, as plain window and group queries.
 VALID_LOGS_CTE = """
 raw_log AS (
   SELECT seq, ingest_time, value, CASE WHEN json_valid(value) THEN value END AS j FROM base_log),
-judged_log AS (
+checked_log AS (
   SELECT seq, ingest_time, value, j,
     CASE
       WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
@@ -32,7 +32,7 @@ logs AS (
      OR (json_type(j, '$.page.last_page_id') = 'VARCHAR'
          AND json_extract_string(j, '$.page.last_page_id') = '')) AS is_entry,
     strftime(epoch_ms(CAST(json_extract(j, '$.ts') AS BIGINT)), '%Y%m%d') AS day
-  FROM judged_log WHERE reason IS NULL),
+  FROM checked_log WHERE reason IS NULL),
 claims AS (
   SELECT mid, min(ts // 86400000) AS claim_day FROM logs WHERE claim GROUP BY mid),
 repaired AS (

@@ -51,7 +51,7 @@ def _clock(ts: F.Column, clamp_ms: int | None, arrival: str = "ingest_time") ->
 
     With a clamp, a row that arrives long after its event time still counts
     as on time for the watermark, so the engine drops nothing; the state
-    functions judge it by its event time.
+    functions assess it by its event time.
     """
     if clamp_ms is None:
         return ts
@@ -138,7 +138,7 @@ def start_bounce(spark: SparkSession, pages_topic: str, output: str, checkpoint:
     """Publish entry pages with no further page log of the device within ``timeout_ms``.
 
     Event time is the log's ``ts`` with a watermark ``delay_ms`` behind the
-    largest seen.  With ``clamp_ms`` set, late rows are judged instead of
+    largest seen.  With ``clamp_ms`` set, late rows are assessed instead of
     dropped (see ``_clock``); with ``clamp_ms=None`` rows behind the
     watermark are dropped.  An entry without a next log is published after
     ``horizon_ms`` of event time, or when an end-of-input marker arrives.

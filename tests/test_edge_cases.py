@@ -119,7 +119,7 @@ def test_bounce_threshold(spark, gap, bounces):
     assert got == ([1] if bounces else [])
 
 
-def test_bounce_next_entry_cancels_and_is_judged(spark):
+def test_bounce_next_entry_cancels_and_is_assessed(spark):
     pages = _pages(spark, [log("a", T0, page="home"), log("a", T0 + 5_000, page="home")])
     got = [(r["seq"], r["next_ts"]) for r in VS.bounces(pages).collect()]
     assert got == [(2, None)]
