@@ -188,11 +188,16 @@ class RuleCache:
     def load(self) -> tuple[DataFrame, int]:
         try:
             rules, count = validate_rules(read_rules(self.spark, self.rules_folder))
-            self.last = rules.collect()
         except RuleSetError:
             if not self.last:
                 raise
-        return self.spark.createDataFrame(self.last, read_rules(self.spark, self.rules_folder).schema), len(self.last)
+            return self.spark.createDataFrame(self.last, read_rules(self.spark, self.rules_folder).schema), \
+                len(self.last)
+        if count > C.MAX_BROADCAST_RULES:
+            # Too many rules to keep on the driver: use them as read, with no fallback copy.
+            return rules, count
+        self.last = rules.collect()
+        return self.spark.createDataFrame(self.last, rules.schema), count
 
 
 def start_cdc_route(spark: SparkSession, source: str, rules_folder: str, output: str, checkpoint: str,

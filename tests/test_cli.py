@@ -27,3 +27,10 @@ def test_sizing_grows_with_input_and_is_capped():
     assert sizing_conf(1 << 20)["spark.sql.shuffle.partitions"] == "200"
     assert sizing_conf(10 << 40)["spark.sql.shuffle.partitions"] == str((10 << 40) // (256 << 20))
     assert sizing_conf(1 << 50)["spark.sql.shuffle.partitions"] == "100000"
+
+
+def test_camel_case_names():
+    from shoptide.sources.jdbc import camel_case
+    assert camel_case("sink_table") == "sinkTable"
+    assert camel_case("id") == "id"
+    assert camel_case("sink_pk_2") == "sinkPk2"
