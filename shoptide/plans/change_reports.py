@@ -145,6 +145,26 @@ def dim_lookup(spark: SparkSession, folder: str) -> DataFrame:
             .select("line_seq", "sku_id", "found", "spu_id", "tm_id", "category3_id", "price"))
 
 
+def line_price_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted order line with the product price valid when the line was created.
+
+    An as-of lookup in the product dimension's version history: the version
+    whose validity interval [valid_from, valid_to) holds the line's creation
+    time.  An equi-join on the product key with a range condition, so each
+    line is compared only with its own product's versions.
+    """
+    routed = routed_changes(spark, folder)
+    history = (D.history(D.dimension_changes(routed)).where(F.col("dim_table") == "dim_sku_info")
+               .select("row_key", "version", "valid_from", "valid_to", F.col("attrs")["price"].alias("price")))
+    lines = (O.accepted(O.parse_lines(routed))
+             .select("line_seq", "sku_id", "line_sec", F.col("sku_id").cast("string").alias("sku_key")))
+    cond = ((lines["sku_key"] == history["row_key"]) & (history["valid_from"] <= lines["line_sec"])
+            & (history["valid_to"].isNull() | (lines["line_sec"] < history["valid_to"])))
+    return (lines.join(history, cond, "left")
+            .select("line_seq", "sku_id", "line_sec", F.col("version").isNotNull().alias("found"), "version",
+                    "price"))
+
+
 SKU_TEXT_COLUMNS = ["sku_name", "sku_desc", "sku_default_img", "create_time"]
 
 
@@ -363,4 +383,5 @@ REPORTS = (
     "payment_order_join",
     "payment_user_enrich",
     "user_order_summary",
+    "line_price_asof",
 )

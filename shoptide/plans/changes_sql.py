@@ -380,3 +380,13 @@ SELECT h.header_seq, l.line_seq, h.order_id, l.detail_id, l.line_sec - h.header_
 FROM ok_headers h JOIN ok_lines l ON l.line_order_id = h.order_id
   AND l.line_sec BETWEEN h.header_sec - 5 AND h.header_sec + 5
 """)
+
+LINE_PRICE_ASOF_SQL = _orders("""
+, sku_writes AS (SELECT row_key, seq, ts, col, val FROM dim_writes WHERE dim_table = 'dim_sku_info'),
+  priced AS (
+    SELECT l.line_seq, any_value(l.sku_id) AS sku_id, any_value(l.line_sec) AS line_sec, count(w.seq) > 0 AS found,
+           arg_max_null(w.val, w.seq) FILTER (WHERE w.col = 'price') AS price
+    FROM ok_lines l LEFT JOIN sku_writes w ON w.row_key = CAST(l.sku_id AS VARCHAR) AND w.ts <= l.line_sec
+    GROUP BY l.line_seq)
+SELECT line_seq, sku_id, line_sec, found, price FROM priced
+""")

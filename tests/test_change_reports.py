@@ -34,6 +34,7 @@ CASES = [
     (R.payment_user_enrich, S.PAYMENT_USER_ENRICH_SQL),
     (R.order_status_latest, S.ORDER_STATUS_LATEST_SQL),
     (R.order_cancel_rate_daily, S.ORDER_CANCEL_RATE_DAILY_SQL),
+    (R.line_price_asof, S.LINE_PRICE_ASOF_SQL),
 ]
 
 
