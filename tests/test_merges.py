@@ -42,3 +42,13 @@ def test_history_merge(spark, sf_small):
     _same(merged.select(*cols, F.array_sort(F.map_entries("attrs")).alias("a")),
           full.select(*cols, F.array_sort(F.map_entries("attrs")).alias("a")))
     assert merged.where("version > 1").count() > 0
+
+
+def test_coupon_state_merge(spark, sf_small):
+    from shoptide.operators import capture as CP
+    from shoptide.plans.capture_reports import COUPON_USE_FIELDS
+    records = CP.to_change_records(read_table(spark, sf_small, "cdc_capture"))
+    first, second = _halves(records)
+    current = CP.latest_rows(first, "coupon_use", COUPON_USE_FIELDS)
+    _same(CP.merge_latest(current, second, "coupon_use", COUPON_USE_FIELDS),
+          CP.latest_rows(records, "coupon_use", COUPON_USE_FIELDS))

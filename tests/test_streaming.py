@@ -143,3 +143,26 @@ def test_unique_visit_stream_publishes_each_device_day_once(spark, tmp_path):
         J.run_to_end(J.start_unique_visit(spark, f"{work}/pages/*", f"{work}/uv", f"{work}/ckpt"))
     got = sorted((r["day"], r["seq"]) for r in read_batches(spark, f"{work}/uv").collect())
     assert got == [("20260504", 1), ("20260505", 3)]
+
+
+def test_region_stream_drops_rows_behind_the_watermark(spark, tmp_path):
+    from shoptide.plans.access_reports import region_pv_sql
+    work = str(tmp_path)
+    minute = 60_000
+    # Made-up accesses: the third file holds a row two windows behind the watermark.
+    files = [[(T0 + 1 * minute, "R1", "u1"), (T0 + 3 * minute, "R1", "u2")],
+             [(T0 + 7 * minute, "R2", "u3")],
+             [(T0 + 2 * minute, "R1", "late"), (T0 + 9 * minute, "R1", "u4")]]
+    batches = [spark.createDataFrame(rows, "ms LONG, region STRING, user_id STRING").select(
+        F.timestamp_millis("ms").alias("access_time"), "region", "user_id") for rows in files]
+    batches += [J.end_of_input_access(spark), J.end_of_input_access(spark)]
+    for i, df in enumerate(batches):
+        write_file(df, f"{work}/src", f"p{i}")
+        J.run_to_end(J.start_region_pv(spark, f"{work}/src/*", f"{work}/out", f"{work}/ckpt"))
+    counts = spark.read.schema("region STRING, win_start TIMESTAMP, win_end TIMESTAMP, pv LONG").csv(f"{work}/out/*")
+    got = sorted((r["region"], r["win_start"].minute, r["pv"]) for r in J.without_end_marker(counts).collect())
+    assert got == [("R1", 0, 1), ("R1", 2, 1), ("R1", 8, 1), ("R2", 6, 1)]
+    on_time = [r for rows in files for r in rows if r[2] != "late"]
+    batch = region_pv_sql(spark, spark.createDataFrame(on_time, "ms LONG, region STRING, user_id STRING").select(
+        F.timestamp_millis("ms").alias("access_time"), "region", "user_id"), view="on_time_accesses")
+    assert sorted((r["region"], r["win_start"].minute, r["pv"]) for r in batch.collect()) == got
