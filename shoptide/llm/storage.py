@@ -1,0 +1,35 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A new path below spark.checkpoint.dir.
+
+    A local session without that setting gets a temporary folder; on a cluster
+    the setting is required, since executors share no local disk.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="shoptide-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write df once as Parquet and read it back.
+
+    What follows neither repeats the work nor depends on the executors that did
+    it.  The files stay in the shared folder, whose owner clears it.
+    """
+    spark = df.sparkSession
+    path = shared_folder(spark)
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
