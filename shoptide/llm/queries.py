@@ -11,6 +11,8 @@ from shoptide.llm.chat import parse_turns, reply_examples, trainable_text
 from shoptide.llm.mixing import plan_mix
 from shoptide.llm.packing import pack
 from shoptide.llm.quality import judge_texts, train_line_model
+from shoptide.llm.storage import shared_folder, stored
+from shoptide.llm.warc import find_captures, payload_digests, read_records, write_archive, write_index
 from shoptide.sources.tables import read_table
 
 
@@ -59,3 +61,21 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     model = train_line_model(docs, read_table(spark, folder, "labels", ["doc_id", "quality"]))
     return judge_texts(docs, model)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, find it again through the capture index and report what its record holds.
+
+    A revisit is resolved to the response it names, whose payload is measured.
+    """
+    pages = read_table(spark, folder, "pages", ["page_id", "url", "html"])
+    root = shared_folder(spark)
+    directory = write_index(write_archive(pages, root), root)
+    records = read_records(find_captures(pages, directory, root), root).select(
+        "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        payload_digests("payload").alias("payload_digest"))
+    records = stored(records)
+    responses = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(responses, "refers_to")
+    return records.where("record_type = 'response'").unionByName(revisits).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
