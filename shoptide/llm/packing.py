@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.llm.storage import stored
-from shoptide.llm.tokens import WordEncoder
+from shoptide.llm.tokens import word_encoder
 
 ROWS = 256
 
@@ -27,7 +27,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         before = 0
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS):

@@ -12,13 +12,14 @@ from shoptide.llm.mixing import plan_mix
 from shoptide.llm.packing import pack
 from shoptide.llm.quality import judge_texts, train_line_model
 from shoptide.llm.storage import shared_folder, stored
+from shoptide.llm.toxicity import score_toxicity, train_toxicity
 from shoptide.llm.warc import find_captures, payload_digests, read_records, write_archive, write_index
 from shoptide.sources.tables import read_table
 
 
 def tokenizer_file() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -79,3 +80,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(responses, "refers_to")
     return records.where("record_type = 'response'").unionByName(revisits).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).where(~held_out)
+    scored = score_toxicity(docs, train_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -145,3 +145,25 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for place in range(size):
         total = mixed(total + words[place:place + len(total)] + np.uint64(place + 1))
     return total
+
+
+def hash_prefixes(texts: pa.Array, sizes: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first bytes of each word, for each size that the word is longer than, and the words' indices.
+
+    Letters A to Z are read as a to z.
+    """
+    data, _ = text_bytes(texts)
+    gaps = _table("gaps")[data]
+    values = _table("folded")
+    places = np.flatnonzero(_begins(gaps))
+    rows = np.arange(len(places))
+    hashes, found, total = [], [], np.zeros(len(places), dtype=np.uint64)
+    for place in range(max(sizes)):
+        inside = ~gaps[places + place]  # each text ends in a gap, and shorter words have left
+        places, rows, total = places[inside], rows[inside], total[inside]
+        total = mixed(total + values[data[places + place]])
+        if place + 1 in sizes:
+            longer = ~gaps[places + place + 1]
+            hashes.append(total[longer] + np.uint64(place))
+            found.append(rows[longer])
+    return np.concatenate(hashes), np.concatenate(found)
