@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptide.llm.chat import parse_turns, reply_examples, trainable_text
 from shoptide.llm.mixing import plan_mix
 from shoptide.llm.packing import pack
+from shoptide.llm.prediction import score, train
 from shoptide.llm.quality import judge_texts, train_line_model
 from shoptide.llm.storage import shared_folder, stored
 from shoptide.llm.toxicity import score_toxicity, train_toxicity
@@ -89,3 +90,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels", ["doc_id", "toxic"]).where(~held_out)
     scored = score_toxicity(docs, train_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well models of six sevenths of the documents predict each document."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = train(docs.where(~held_out))
+    return score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                     F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
