@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,33 @@ def components(edges: DataFrame) -> DataFrame:
         low = _lowest(large)
         small = large.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u <> v")
         pairs = stored(small.union(low.select("u", "low")).distinct())
+
+
+def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hubs: int = 2) -> DataFrame:
+    """Connect ids that share a bucket and are confirmed to be alike.
+
+    members has columns bucket and id.  In each round every bucket names a few
+    hubs, picked by a hash that changes with the round, and its other members
+    are compared with these only, so a bucket of n members makes at most
+    hubs * n pairs.  Members already connected are not compared again.  Rounds
+    go on until one finds no new link.  confirm takes pairs (a, b) and returns
+    those that are alike.  Returns node and component as components() does.
+    """
+    links, groups, turn = None, None, 0
+    while True:
+        labelled = members.withColumn("group", F.col("id"))
+        if groups is not None:
+            labelled = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                        .withColumn("group", F.coalesce("component", "id")).drop("component"))
+        picked = [F.min(F.struct(F.xxhash64(F.lit(turn * hubs + k), "id").alias("h"), F.col("id").alias("hub"), F.col("group").alias("hub_group")))
+                  for k in range(hubs)]
+        open_buckets = (labelled.groupBy("bucket").agg(F.array(*picked).alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
+                        .where("low <> high").select("bucket", "hubs"))
+        pairs = (labelled.join(open_buckets, "bucket").select("id", "group", F.inline("hubs")).where("group <> hub_group")
+                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+        new = stored(confirm(stored(pairs)).select("a", "b"))
+        if new.isEmpty():
+            return groups if groups is not None else new.toDF("node", "component")
+        links = new if links is None else links.union(new)
+        groups = components(links)
+        turn += 1

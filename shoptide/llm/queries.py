@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptide.llm.chat import parse_turns, reply_examples, trainable_text
 from shoptide.llm.mixing import plan_mix
+from shoptide.llm.neardup import group_near_duplicates
 from shoptide.llm.packing import pack
 from shoptide.llm.prediction import score, train
 from shoptide.llm.quality import judge_texts, train_line_model
@@ -99,3 +100,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs.where(~held_out))
     return score(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                      F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share 85 % of their three-word shingles, directly or over others, and the one to keep."""
+    groups = group_near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]), size=3, similarity=0.85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
