@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.chat import parse_turns, reply_examples, trainable_text
+from shoptide.llm.linededup import drop_repeated_lines
 from shoptide.llm.mixing import plan_mix
 from shoptide.llm.neardup import group_near_duplicates
 from shoptide.llm.packing import pack
@@ -106,3 +107,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share 85 % of their three-word shingles, directly or over others, and the one to keep."""
     groups = group_near_duplicates(read_table(spark, folder, "documents", ["doc_id", "text"]), size=3, similarity=0.85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat another line of the corpus, exactly or nearly."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "n_chars"])
+    return drop_repeated_lines(docs)
