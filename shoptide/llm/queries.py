@@ -11,6 +11,7 @@ from shoptide.llm.chat import parse_turns, reply_examples, trainable_text
 from shoptide.llm.linededup import drop_repeated_lines
 from shoptide.llm.mixing import plan_mix
 from shoptide.llm.neardup import group_near_duplicates
+from shoptide.llm.neighbours import nearest_neighbours
 from shoptide.llm.packing import pack
 from shoptide.llm.prediction import score, train
 from shoptide.llm.quality import judge_texts, train_line_model
@@ -113,3 +114,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that repeat another line of the corpus, exactly or nearly."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "n_chars"])
     return drop_repeated_lines(docs)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest rows to every hundredth embedding."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"]).toDF("id", "vector")
+    found = nearest_neighbours(vectors, F.col("id") % 100 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
