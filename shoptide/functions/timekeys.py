@@ -15,9 +15,22 @@ MS_PER_HOUR = 3_600_000
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+# First second of year 1 and of year 10000: what dates and timestamps can hold and print.
+FIRST_SECOND, END_SECOND = -62_135_596_800, 253_402_300_800
+
+
+def _in_calendar(number: Column, per_second: int, key: Column) -> Column:
+    """``key`` where an epoch number lies in years 1 to 9999, else null: clients send any number."""
+    return F.when((number >= FIRST_SECOND * per_second) & (number < END_SECOND * per_second), key)
+
+
+def _date_of_days(days: Column) -> Column:
+    return F.date_from_unix_date(days.try_cast("int"))
+
+
 def utc_date_of_millis(ms: Column) -> Column:
-    """UTC calendar date (DateType) of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date (DateType) of epoch milliseconds; null outside years 1 to 9999."""
+    return _in_calendar(ms, 1000, _date_of_days(F.floor(ms / F.lit(MS_PER_DAY))))
 
 
 def day_key(ms: Column) -> Column:
@@ -26,12 +39,12 @@ def day_key(ms: Column) -> Column:
 
 
 def utc_hour_of_millis(ms: Column) -> Column:
-    """Start of the epoch-aligned UTC hour holding epoch milliseconds."""
-    return F.timestamp_seconds(F.floor(ms / F.lit(MS_PER_HOUR)) * 3600)
+    """Start of the epoch-aligned UTC hour holding epoch milliseconds; null outside years 1 to 9999."""
+    return _in_calendar(ms, 1000, F.timestamp_seconds(F.floor(ms / F.lit(MS_PER_HOUR)) * 3600))
 
 
 def utc_hour_of_seconds(sec: Column) -> Column:
-    return F.timestamp_seconds(F.floor(sec / F.lit(3600)) * 3600)
+    return _in_calendar(sec, 1, F.timestamp_seconds(F.floor(sec / F.lit(3600)) * 3600))
 
 
 def utc_date_of_timestamp(ts: Column) -> Column:
@@ -47,7 +60,7 @@ def datetime_text_to_seconds(text: Column) -> Column:
 
 def seconds_to_date_text(sec: Column) -> Column:
     """``yyyy-MM-dd`` of epoch seconds in UTC."""
-    return F.date_format(F.date_from_unix_date(F.floor(sec / F.lit(86400)).cast("int")), "yyyy-MM-dd")
+    return F.date_format(_in_calendar(sec, 1, _date_of_days(F.floor(sec / F.lit(86400)))), "yyyy-MM-dd")
 
 
 def seconds_to_hour_text(sec: Column) -> Column:

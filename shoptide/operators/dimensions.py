@@ -60,8 +60,11 @@ def merge_state(current: DataFrame, dim_changes: DataFrame) -> DataFrame:
 
 
 def dimension_rows(state: DataFrame, dim_table: str, columns: list[str]) -> DataFrame:
-    """One wide row per key of ``dim_table``: row_key plus the requested text columns."""
-    picked = state.where((F.col("dim_table") == dim_table) & F.col("column").isin(columns))
+    """One wide row per key of ``dim_table``: row_key plus the requested text columns.
+
+    A key whose row has none of these columns is still a row, with nulls.
+    """
+    picked = state.where(F.col("dim_table") == dim_table)
     return (picked.groupBy("row_key")
             .agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in columns]))
 
@@ -78,7 +81,7 @@ def dimension_tables(state: DataFrame, columns: dict[str, list[str]]) -> dict[st
     to its own columns would give each table a different aggregate.
     """
     wanted = sorted({c for cols in columns.values() for c in cols})
-    pivot = (state.where(F.col("dim_table").isin(list(columns)) & F.col("column").isin(wanted))
+    pivot = (state.where(F.col("dim_table").isin(list(columns)))
              .groupBy(F.struct("dim_table", "row_key").alias("_row"))
              .agg(F.first("dim_table").alias("_table"),
                   *[F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in wanted])

@@ -117,10 +117,9 @@ def funnel(pages: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, salt_buckets
     """Per device and UTC day, the ordered funnel step each device reaches.
 
     Step 1 is the device-day's earliest log of the first page; step k is the
-    earliest log of page k after the log that reached step k-1.  The funnel
-    rows are shuffled once on a salted key and every step reads that shuffle
-    (the exchange is reused), so the topic is parsed once.  Returns
-    (mid, day, reached) with reached in 1..len(steps).
+    earliest log of page k after the log that reached step k-1.  Each step
+    reads the topic again.  Returns (mid, day, reached) with reached in
+    1..len(steps).
     """
     rows = (pages.where(F.col("page_id").isin(list(steps)))
             .select("mid", "seq", "ts", "page_id", T.day_key(F.col("ts")).alias("day"))

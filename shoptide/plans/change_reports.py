@@ -160,9 +160,11 @@ def line_price_asof(spark: SparkSession, folder: str) -> DataFrame:
              .select("line_seq", "sku_id", "line_sec", F.col("sku_id").cast("string").alias("sku_key")))
     cond = ((lines["sku_key"] == history["row_key"]) & (history["valid_from"] <= lines["line_sec"])
             & (history["valid_to"].isNull() | (lines["line_sec"] < history["valid_to"])))
-    return (lines.join(history, cond, "left")
-            .select("line_seq", "sku_id", "line_sec", F.col("version").isNotNull().alias("found"), "version",
-                    "price"))
+    # A redelivered change can make intervals overlap; the latest version then counts.
+    return (lines.join(history, cond, "left").groupBy("line_seq", "sku_id", "line_sec")
+            .agg(F.max(F.when(F.col("version").isNotNull(), F.struct("version", "price"))).alias("valid"))
+            .select("line_seq", "sku_id", "line_sec", F.col("valid").isNotNull().alias("found"), "valid.version",
+                    "valid.price"))
 
 
 SKU_TEXT_COLUMNS = ["sku_name", "sku_desc", "sku_default_img", "create_time"]

@@ -345,8 +345,6 @@ def visitor_stats_window(spark: SparkSession, folder: str,
     page views, unique visits, entries, bounces and dwell time."""
     pages = _pages(spark, folder, repaired=True)
     flagged = VS.with_bounce_flag(pages, timeout_ms)
-    # Unique visits are taken from the flagged rows, so both uses share the
-    # bounce window's shuffle instead of reading and repairing the logs twice.
     firsts = VS.unique_visits(flagged).select("seq", F.lit(True).alias("is_uv"))
     rows = flagged.join(firsts, "seq", "left")
     return (rows.groupBy(T.utc_hour_of_millis(F.col("ts")).alias("win_start"),

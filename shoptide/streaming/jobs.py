@@ -47,15 +47,17 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink: Callable[[DataFrame,
 
 
 def _clock(ts: F.Column, clamp_ms: int | None, arrival: str = "ingest_time") -> F.Column:
-    """Event time for watermarking: the event time, or arrival minus ``clamp_ms`` when later.
+    """Event time for watermarking: the event time, but from ``clamp_ms`` before arrival up to arrival.
 
     With a clamp, a row that arrives long after its event time still counts
     as on time for the watermark, so the engine drops nothing; the state
-    functions assess it by its event time.
+    functions assess it by its event time.  A row dated in the future cannot
+    move the watermark past rows that are still to come.
     """
     if clamp_ms is None:
         return ts
-    return F.greatest(ts, F.unix_millis(F.col(arrival)) - F.lit(clamp_ms))
+    arrived = F.unix_millis(F.col(arrival))
+    return F.least(F.greatest(ts, arrived - F.lit(clamp_ms)), arrived)
 
 
 # Behaviour logs ---------------------------------------------------------------
@@ -370,8 +372,11 @@ def page_topic(repaired_logs: DataFrame) -> DataFrame:
 
 
 def start_console(df: DataFrame, label: str, checkpoint: str, trigger: dict | None = None,
-                  rows: int = 20) -> StreamingQuery:
-    """Print a stream to the driver's console, each row tagged with ``label``, for inspection."""
+                  rows: int = 2**31 - 2) -> StreamingQuery:
+    """Print a stream to the driver's console, each row tagged with ``label``, for inspection.
+
+    ``rows`` limits what is printed of each micro-batch; by default all is.
+    """
     labelled = df.select(F.lit(label).alias("stream"), "*")
     return (labelled.writeStream.format("console").option("truncate", "false").option("numRows", rows)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())

@@ -271,13 +271,41 @@ def test_headers_with_impossible_dates_are_rejected(spark):
 
 # Windows -----------------------------------------------------------------------
 
-def test_region_window_counts_golden_rows(spark):
-    rows = [(1510365660000, "ShangHai", "U0010"), (1510365660000, "BeiJing", "U1001"),
-            (1510366200000, "BeiJing", "U2032"), (1510366260000, "BeiJing", "U1100"),
-            (1510373400000, "ShangHai", "U0011"), (1510366200000, None, "U9")]
+def test_region_windows_begin_on_even_minutes(spark):
+    """Made-up accesses: on a window's first and last moment, repeated, and without a region."""
+    start = 1_777_896_000_000  # 2026-05-04 12:00:00 UTC
+    rows = [(start, "Harbour", "a"), (start + 119_999, "Harbour", "b"), (start + 120_000, "Harbour", "a"),
+            (start + 120_000, "Harbour", "a"), (start + 130_000, "Valley", "c"), (start + 250_000, None, "d")]
     df = spark.createDataFrame(rows, "ms LONG, region STRING, user_id STRING").select(
         F.timestamp_millis("ms").alias("access_time"), "region", "user_id")
     got = sorted((r["region"] or "", r["win_start"].strftime("%H:%M"), r["win_end"].strftime("%H:%M"), r["pv"])
-                 for r in region_pv_sql(spark, df, view="golden_accesses").collect())
-    assert got == [("", "02:10", "02:12", 0), ("BeiJing", "02:00", "02:02", 1), ("BeiJing", "02:10", "02:12", 2),
-                   ("ShangHai", "02:00", "02:02", 1), ("ShangHai", "04:10", "04:12", 1)]
+                 for r in region_pv_sql(spark, df, view="window_accesses").collect())
+    assert got == [("", "12:04", "12:06", 0), ("Harbour", "12:00", "12:02", 2), ("Harbour", "12:02", "12:04", 2),
+                   ("Valley", "12:02", "12:04", 1)]
+
+
+# Numbers that no calendar holds ---------------------------------------------------
+
+def test_time_keys_of_any_number(spark):
+    from shoptide.functions import timekeys as T
+    df = spark.createDataFrame([(1_777_896_000_000,), (1_777_896_000_000_000_000,), (-(2**63),), (None,)], "n LONG")
+    ms = df.select(T.day_key(F.col("n")).alias("day"), T.utc_hour_of_millis(F.col("n")).alias("hour")).collect()
+    assert [r["day"] for r in ms] == ["20260504", None, None, None]
+    assert [r["hour"] is None for r in ms] == [False, True, True, True]
+    seconds = df.select(T.seconds_to_date_text(F.col("n")).alias("d"), T.utc_hour_of_seconds(F.col("n")).alias("h")).collect()
+    assert [tuple(r) for r in seconds] == [(None, None)] * 4
+
+
+def test_a_dimension_row_without_the_wanted_columns_is_found(spark):
+    from shoptide.operators.dimensions import dimension_rows, dimension_tables
+    state = spark.createDataFrame([("dim_sku_info", "7", "sku_name", "Lamp")],
+                                  "dim_table STRING, row_key STRING, column STRING, value STRING")
+    assert [tuple(r) for r in dimension_rows(state, "dim_sku_info", ["price"]).collect()] == [("7", None)]
+    assert dimension_tables(state, {"dim_sku_info": ["price"]})["dim_sku_info"].count() == 1
+
+
+def test_a_future_event_time_stays_at_arrival(spark):
+    from shoptide.streaming.jobs import _clock
+    arrival = F.timestamp_millis(F.lit(1_000_000)).alias("ingest_time")
+    df = spark.createDataFrame([(5,), (999_000,), (10**12,)], "ts LONG").select("ts", arrival)
+    assert [r[0] for r in df.select(_clock(F.col("ts"), 10_000)).collect()] == [990_000, 999_000, 1_000_000]
