@@ -39,7 +39,7 @@ def components(edges: DataFrame) -> DataFrame:
         pairs = stored(small.union(low.select("u", "low")).distinct())
 
 
-def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hubs: int = 2) -> DataFrame:
+def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hubs: int = 3) -> DataFrame:
     """Connect ids that share a bucket and are confirmed to be alike.
 
     members has columns bucket and id.  In each round every bucket names a few
@@ -49,7 +49,7 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     go on until one finds no new link.  confirm takes pairs (a, b) and returns
     those that are alike.  Returns node and component as components() does.
     """
-    links, groups, turn = None, None, 0
+    groups, turn = None, 0
     while True:
         labelled = members.withColumn("group", F.col("id"))
         if groups is not None:
@@ -59,11 +59,16 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
                   for k in range(hubs)]
         open_buckets = (labelled.groupBy("bucket").agg(F.array(*picked).alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
                         .where("low <> high").select("bucket", "hubs"))
-        pairs = (labelled.join(open_buckets, "bucket").select("id", "group", F.inline("hubs")).where("group <> hub_group")
-                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
-        new = stored(confirm(stored(pairs)).select("a", "b"))
-        if new.isEmpty():
-            return groups if groups is not None else new.toDF("node", "component")
-        links = new if links is None else links.union(new)
-        groups = components(links)
+        pairs = stored(labelled.join(open_buckets, "bucket").select("id", "group", F.inline("hubs")).where("group <> hub_group")
+                       .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"), "group", "hub_group")
+                       .dropDuplicates(["a", "b"]))
+        links = confirm(pairs.select("a", "b")).select("a", "b").join(pairs, ["a", "b"])
+        # Groups found before are single nodes now, so each round's graph is smaller than the last one's.
+        merged = components(links.select(F.col("group").alias("a"), F.col("hub_group").alias("b")))
+        if merged.isEmpty():
+            return groups if groups is not None else merged
+        if groups is not None:
+            moved = merged.select(F.col("node").alias("component"), F.col("component").alias("lower"))
+            merged = groups.join(moved, "component", "left").select("node", F.coalesce("lower", "component").alias("component")).union(merged)
+        groups = stored(merged)
         turn += 1

@@ -33,20 +33,20 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """The SimHash of each line_id of lines (line_id, line), one bit per sign of the summed word hashes.
+    """The SimHash of each row of lines (doc_id, place, line_id, line), one bit per sign of the summed word hashes.
 
     Bits are counted two at a time, in the halves of a 64-bit number.
     """
     pair = (1 << BITS // 2) + 1
-    words = lines.select("line_id", F.explode(F.split("line", " ")).alias("word")).select("line_id", F.xxhash64("word").alias("h"))
-    counts = words.groupBy("line_id").agg(F.count("*").alias("n"), *[
+    words = lines.select("doc_id", "place", "line_id", F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
+    counts = words.groupBy("doc_id", "place", "line_id").agg(F.count("*").alias("n"), *[
         F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(pair))).alias(f"c{bit}") for bit in range(BITS // 2)])
     low = [(F.col(f"c{bit}").bitwiseAND(F.lit((1 << 32) - 1)), bit) for bit in range(BITS // 2)]
     high = [(F.shiftrightunsigned(f"c{bit}", 32), bit + 32) for bit in range(BITS // 2)]
     total = F.lit(0).cast("long")
     for count, bit in low + high:
         total = total.bitwiseOR(F.when(2 * count > F.col("n"), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))
-    return counts.select("line_id", total.alias("simhash"))
+    return counts.select("doc_id", "place", "line_id", total.alias("simhash"))
 
 
 def _edits_within(most: Column) -> Column:
@@ -67,25 +67,23 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
     occurrence that stays is the first by doc_id and place.
     """
     long_enough = F.size(F.split("line", " ")) >= least_words
-    occurrences = _lines(docs).where(long_enough)
-    distinct = occurrences.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    distinct = stored(distinct)
-    firsts = distinct.select("line_id", "first.doc_id", "first.place")
-    hashed = stored(simhashes(occurrences.join(firsts, ["line_id", "doc_id", "place"], "left_semi").dropDuplicates(["line_id"]).select("line_id", "line")))
+    lines = _lines(docs).where(long_enough)
+    occurrences = stored(simhashes(lines))
+    distinct = stored(occurrences.groupBy("line_id").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")))
 
     block = [F.shiftrightunsigned("simhash", start).bitwiseAND(F.lit((1 << width) - 1)) for start, width in BLOCKS]
     keys = [F.shiftleft(F.shiftleft(block[i], 13).bitwiseOR(block[j]), 4).bitwiseOR(F.lit(k)) for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))]
-    members = hashed.select(F.col("line_id").alias("id"), F.explode(F.array(*keys)).alias("bucket"))
+    members = distinct.select(F.col("line_id").alias("id"), F.explode(F.array(*keys)).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"))
+    meeting = members.select(F.col("id").alias("line_id")).distinct()
+    texts = stored(lines.select("line_id", "line").join(meeting, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda name: hashed.select(F.col("line_id").alias(name), F.col("simhash").alias(f"simhash_{name}"))
-        close = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                       .where(F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))) <= FAR).select("a", "b"))
-        wanted = close.select(F.col("a").alias("line_id")).union(close.select("b")).distinct()
-        texts = stored(occurrences.join(wanted, "line_id", "left_semi").join(firsts, ["line_id", "doc_id", "place"], "left_semi")
-                       .dropDuplicates(["line_id"]).select("line_id", "line"))
+        side = lambda name: distinct.select(F.col("line_id").alias(name), F.col("simhash").alias(f"simhash_{name}"))
+        close = (pairs.join(side("a"), "a").join(side("b"), "b")
+                 .where(F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))) <= FAR).select("a", "b"))
         one = lambda name: texts.select(F.col("line_id").alias(name), F.col("line").alias(f"line_{name}"))
         most = F.floor((1 - similarity) * F.greatest(F.char_length("line_a"), F.char_length("line_b")))
         return close.join(one("a"), "a").join(one("b"), "b").where(_edits_within(most))
