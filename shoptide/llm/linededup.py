@@ -41,11 +41,11 @@ def simhashes(lines: DataFrame) -> DataFrame:
     words = lines.select("doc_id", "place", "line_id", F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
     counts = words.groupBy("doc_id", "place", "line_id").agg(F.count("*").alias("n"), *[
         F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(pair))).alias(f"c{bit}") for bit in range(BITS // 2)])
-    low = [(F.col(f"c{bit}").bitwiseAND(F.lit((1 << 32) - 1)), bit) for bit in range(BITS // 2)]
-    high = [(F.shiftrightunsigned(f"c{bit}", 32), bit + 32) for bit in range(BITS // 2)]
-    total = F.lit(0).cast("long")
-    for count, bit in low + high:
-        total = total.bitwiseOR(F.when(2 * count > F.col("n"), F.shiftleft(F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long")))
+    # The sign of n - 2 * count says whether most words have a bit.  A loop over an array keeps the compiled code small.
+    sign = lambda count: F.shiftrightunsigned(F.col("n") - count - count, 63)
+    halves = F.array(*[F.col(f"c{bit}") for bit in range(BITS // 2)])
+    both = lambda c: F.shiftleft(sign(F.shiftrightunsigned(c, 32)), 32).bitwiseOR(sign(c.bitwiseAND(F.lit((1 << 32) - 1))))
+    total = F.aggregate(F.transform(halves, lambda c, bit: F.call_function("shiftleft", both(c), bit)), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
     return counts.select("doc_id", "place", "line_id", total.alias("simhash"))
 
 
