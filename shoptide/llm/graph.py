@@ -4,17 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.storage import stored
 
+SMALL = 32
+
 
 def _lowest(edges: DataFrame) -> DataFrame:
     """Each node with the lowest of itself and its neighbours; counts before it shuffles, so hubs do no harm."""
     return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
 
 
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether every u has one v, and no v is a u itself."""
+    ends = pairs.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
+        pairs.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where(
+        "below > 1 or below = 1 and above = 1").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Label every node of an edge with the smallest node it can reach.
 
@@ -25,50 +35,57 @@ def components(edges: DataFrame) -> DataFrame:
     """
     u, v = F.greatest("a", "b"), F.least("a", "b")
     pairs = stored(edges.where("a <> b").select(u.alias("u"), v.alias("v")).distinct())
-    before = None
-    while True:
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = state
+    while not _are_stars(pairs):
         both = pairs.union(pairs.select("v", "u"))
-        large = (both.join(_lowest(both), "u").where("v > u")
-                 .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct())
+        large = both.join(_lowest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         low = _lowest(large)
         small = large.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u <> v")
         pairs = stored(small.union(low.select("u", "low")).distinct())
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
-def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], hubs: int = 3) -> DataFrame:
+def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connect ids that share a bucket and are confirmed to be alike.
 
-    members has columns bucket and id.  In each round every bucket names a few
-    hubs, picked by a hash that changes with the round, and its other members
-    are compared with these only, so a bucket of n members makes at most
-    hubs * n pairs.  Members already connected are not compared again.  Rounds
-    go on until one finds no new link.  confirm takes pairs (a, b) and returns
-    those that are alike.  Returns node and component as components() does.
+    members has columns bucket, id and sketch.  In a bucket of up to SMALL
+    members all are compared at once.  In each round a larger one names up to
+    four hubs, picked by hashes that change with the round, and its n members
+    are compared with these only, which makes at most 4 * n pairs.  near tells
+    from two sketches whether a pair can be alike, and confirm returns those of
+    the pairs (a, b) left that are.  Rounds go on until all large buckets are
+    connected or one round finds no new link.  Returns node and component as
+    components() does.
     """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(sizes, "bucket"))
     groups, turn = None, 0
     while True:
         labelled = members.withColumn("group", F.col("id"))
         if groups is not None:
             labelled = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
                         .withColumn("group", F.coalesce("component", "id")).drop("component"))
-        picked = [F.min(F.struct(F.xxhash64(F.lit(turn * hubs + k), "id").alias("h"), F.col("id").alias("hub"), F.col("group").alias("hub_group")))
-                  for k in range(hubs)]
-        open_buckets = (labelled.groupBy("bucket").agg(F.array(*picked).alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
-                        .where("low <> high").select("bucket", "hubs"))
-        pairs = stored(labelled.join(open_buckets, "bucket").select("id", "group", F.inline("hubs")).where("group <> hub_group")
-                       .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"), "group", "hub_group")
-                       .dropDuplicates(["a", "b"]))
+        ranked = [F.struct(F.xxhash64(F.lit(2 * turn + k), "id").alias("h"), F.struct(
+            F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("sketch").alias("hub_sketch")).alias("hub")) for k in (0, 1)]
+        picked = F.array_distinct(F.array(*[pick(by)["hub"] for by in ranked for pick in (F.min, F.max)]))
+        all_of_small = F.collect_list(F.when(F.col("n") <= SMALL, ranked[0]["hub"]))
+        buckets = stored(labelled.groupBy("bucket", "n").agg(
+            F.when(F.col("n") <= SMALL, all_of_small).otherwise(picked).alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
+            .where("low <> high").select("bucket", "n", "hubs"))
+        alike = F.filter("hubs", lambda hub: (hub["hub_group"] != F.col("group")) & near(F.col("sketch"), hub["hub_sketch"]))
+        pairs = stored(labelled.drop("n").join(buckets, "bucket").select("id", "group", F.inline(alike))
+                       .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"),
+                               F.least("group", "hub_group").alias("low"), F.greatest("group", "hub_group").alias("high")).distinct())
         links = confirm(pairs.select("a", "b")).select("a", "b").join(pairs, ["a", "b"])
         # Groups found before are single nodes now, so each round's graph is smaller than the last one's.
-        merged = components(links.select(F.col("group").alias("a"), F.col("hub_group").alias("b")))
+        merged = components(links.select(F.col("low").alias("a"), F.col("high").alias("b")))
         if merged.isEmpty():
             return groups if groups is not None else merged
         if groups is not None:
             moved = merged.select(F.col("node").alias("component"), F.col("component").alias("lower"))
             merged = groups.join(moved, "component", "left").select("node", F.coalesce("lower", "component").alias("component")).union(merged)
         groups = stored(merged)
+        still = buckets.where(F.col("n") > SMALL).select("bucket")
+        if still.isEmpty():
+            return groups
+        members = members.join(still, "bucket", "left_semi")
         turn += 1

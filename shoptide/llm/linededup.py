@@ -74,21 +74,18 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
 
     block = [F.shiftrightunsigned("simhash", start).bitwiseAND(F.lit((1 << width) - 1)) for start, width in BLOCKS]
     keys = [F.shiftleft(F.shiftleft(block[i], 13).bitwiseOR(block[j]), 4).bitwiseOR(F.lit(k)) for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))]
-    members = distinct.select(F.col("line_id").alias("id"), F.explode(F.array(*keys)).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"))
-    meeting = members.select(F.col("id").alias("line_id")).distinct()
-    texts = stored(lines.select("line_id", "line").join(meeting, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line")))
+    members = distinct.select(F.col("line_id").alias("id"), F.col("simhash").alias("sketch"), F.explode(F.array(*keys)).alias("bucket"))
+    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= FAR
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda name: distinct.select(F.col("line_id").alias(name), F.col("simhash").alias(f"simhash_{name}"))
-        close = (pairs.join(side("a"), "a").join(side("b"), "b")
-                 .where(F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))) <= FAR).select("a", "b"))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+        places = distinct.join(wanted, "line_id").select("line_id", "first.*")
+        texts = stored(lines.drop("line_id").join(places, ["doc_id", "place"]).groupBy("line_id").agg(F.min("line").alias("line")))
         one = lambda name: texts.select(F.col("line_id").alias(name), F.col("line").alias(f"line_{name}"))
         most = F.floor((1 - similarity) * F.greatest(F.char_length("line_a"), F.char_length("line_b")))
-        return close.join(one("a"), "a").join(one("b"), "b").where(_edits_within(most))
+        return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within(most))
 
-    groups = linked_groups(members, confirm).select(F.col("node").alias("line_id"), "component")
+    groups = linked_groups(members, near, confirm).select(F.col("node").alias("line_id"), "component")
     labelled = distinct.join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     kept = labelled.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("total")).where("total > 1")
     stays = labelled.join(kept, "component").select("line_id", "stays")

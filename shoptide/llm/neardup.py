@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.graph import linked_groups
@@ -113,9 +113,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
     firsts = (known.where("n_shingles > 0").groupBy("print", "n_shingles")
               .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")))
     firsts = stored(firsts)
-    members = firsts.select("id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"))
+    members = firsts.select("id", F.struct("n_shingles", "bits").alias("sketch"), F.explode("bands").alias("bucket"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,21 +124,22 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
                 lists = pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(hashes.view(np.int64))).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([rows["id"], lists], names=["id", "shingles"])
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        side = lambda name: firsts.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
-        apart = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BINS // 64)), F.lit(0))
+    def near(a: Column, b: Column) -> Column:
+        apart = sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(BINS // 64)), F.lit(0))
         # Half of the bins that differ differ in their bit.  Pairs this far apart are not alike but once in millions.
         expected = BINS * (1 - similarity) / 2
-        close = pairs.join(side("a"), "a").join(side("b"), "b").where(
-            (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")) & (apart <= expected + 5 * expected ** 0.5)).select("a", "b", "n_a", "n_b")
-        close = stored(close)
-        wanted = close.select(F.col("a").alias("id")).union(close.select("b")).distinct()
+        return ((F.least(a["n_shingles"], b["n_shingles"]) >= similarity * F.greatest(a["n_shingles"], b["n_shingles"]))
+                & (apart <= expected + 5 * expected ** 0.5))
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         known_sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(sets, "id long, shingles array<long>").dropDuplicates(["id"]))
         one = lambda name: known_sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
         common = F.size(F.array_intersect("set_a", "set_b"))
-        return close.join(one("a"), "a").join(one("b"), "b").where(common >= F.lit(similarity) * (F.col("n_a") + F.col("n_b") - common) - 1e-9)
+        return pairs.join(one("a"), "a").join(one("b"), "b").where(
+            common >= F.lit(similarity) * (F.size("set_a") + F.size("set_b") - common) - 1e-9)
 
-    groups = linked_groups(members, confirm)
+    groups = linked_groups(members, near, confirm)
     first = firsts.select("print", "n_shingles", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "print", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return known.drop("bands", "bits").join(first, ["print", "n_shingles"], "left").groupBy("doc_id").agg(
