@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide.functions import timekeys as T
 from shoptide.functions import variant as V
@@ -253,44 +254,80 @@ def _fact_stream(spark: SparkSession, facts_folder: str, topic: str,
                       V.object_map(V.parse(F.col("value"))).alias("data"))
 
 
+def _stored_facts(spark: SparkSession, like: DataFrame, folder: str, days: list[int]) -> DataFrame:
+    """The headers or lines that all batches have stored, created on one of days."""
+    schema = StructType([*like.schema.fields, StructField("batch_id", LongType())])
+    return spark.read.schema(schema).option("basePath", folder).parquet(folder).where(F.col("day").isin(days))
+
+
 def start_order_wide(spark: SparkSession, facts_folder: str, dims_root: str, output: str, checkpoint: str,
-                     lower_s: int = -O.DEFAULT_BAND_S, upper_s: int = O.DEFAULT_BAND_S,
-                     delay: str = "20 minutes", clamp_ms: int | None = 60_000, state_window: str = "1 hour",
-                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Join order headers and lines as two streams, enrich, publish wide rows.
-
-    Both sides are watermarked on their creation time (clamped to arrival
-    like the bounce job when ``clamp_ms`` is set) and joined on the order id
-    within the band; the extra bound ``state_window`` on the watermark
-    columns lets Spark drop buffered rows once no partner can arrive.  Each
-    micro-batch adds dimension attributes from the newest published
-    dimension version.
+                     lower_s: int = -O.DEFAULT_BAND_S, upper_s: int = O.DEFAULT_BAND_S, trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Join order headers and lines however late either arrives, enrich, publish wide rows.
+
+    Each micro-batch stores its accepted headers and lines by creation day
+    below ``<output>_facts``.  It joins its headers with all lines stored so
+    far, and its lines with the headers of earlier batches, reading only the
+    days that its own rows can meet.  Rejected ones go to ``<output>_rejects``
+    with their reason.  Dimension attributes come from the newest version.
     """
-    headers = O.accepted(O.parse_headers(_fact_stream(spark, facts_folder, O.HEADER_TOPIC, max_files_per_trigger)
-))
-    lines = O.accepted(O.parse_lines(_fact_stream(spark, facts_folder, O.LINE_TOPIC, max_files_per_trigger)))
-    headers = _with_join_clock(headers, "header_sec", "header_ingest", "h", clamp_ms, delay)
-    lines = _with_join_clock(lines, "line_sec", "line_ingest", "l", clamp_ms, delay)
-    window = F.expr(f"INTERVAL {state_window}")
-    cond = ((lines["line_order_id"] == headers["order_id"])
-            & lines["line_sec"].between(headers["header_sec"] + F.lit(lower_s), headers["header_sec"] + F.lit(upper_s))
-            & (lines["l_time"] >= headers["h_time"] - window) & (lines["l_time"] <= headers["h_time"] + window))
-    pairs = headers.join(lines, cond, "inner")
-    wide = O.wide_rows(pairs)
+    facts = _fact_stream(spark, facts_folder, O.HEADER_TOPIC, max_files_per_trigger).unionByName(
+        _fact_stream(spark, facts_folder, O.LINE_TOPIC, max_files_per_trigger))
     store = DimensionStore(spark, dims_root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        enriched = O.enrich_wide(batch, store.state()).select(*O.WIDE_COLUMNS)
-        write_batch(enriched, output, batch_id)
+        batch = batch.persist()
+        try:
+            parsed = {"header": O.parse_headers(batch), "line": O.parse_lines(batch)}
+            rejected = [df.where(F.col("reject").isNotNull()).select(F.lit(kind).alias("kind"), F.col(f"{kind}_seq").alias("seq"), "reject")
+                        for kind, df in parsed.items()]
+            messages = batch.select("seq", "ingest_time", F.to_json("data").alias("value"))
+            write_batch(rejected[0].union(rejected[1]).join(messages, "seq"), f"{output}_rejects", batch_id)
+            new = {kind: O.accepted(df).withColumn("day", F.floor(F.col(f"{kind}_sec") / 86_400)) for kind, df in parsed.items()}
+            for kind, df in new.items():
+                write_batch(df, f"{output}_facts/{kind}", batch_id, partition_by=["day"])
+            # A line lies between lower_s and upper_s after its header, so few days can hold a partner.
+            reach = 1 + max(abs(lower_s), abs(upper_s)) // 86_400
+            days = new["header"].select("day").union(new["line"].select("day")).distinct()
+            near = days.select(F.explode(F.sequence(F.col("day") - reach, F.col("day") + reach)).alias("day")).distinct()
+            days = [row["day"] for row in near.collect()]  # at most one value per calendar day
+            headers, lines = (_stored_facts(spark, df, f"{output}_facts/{kind}", days) for kind, df in new.items())
+            this, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+            side = lambda df, which: df.where(which).drop("batch_id", "day")
+            pairs = O.interval_join(side(headers, this), side(lines, this | earlier), lower_s, upper_s).unionByName(
+                O.interval_join(side(headers, earlier), side(lines, this), lower_s, upper_s))
+            write_batch(O.enrich_wide(O.wide_rows(pairs), store.state()).select(*O.WIDE_COLUMNS), output, batch_id)
+        finally:
+            batch.unpersist()
 
-    return _start(wide, "order_wide", checkpoint, sink, trigger)
+    return _start(facts, "order_wide", checkpoint, sink, trigger)
 
 
-def _with_join_clock(df: DataFrame, seconds_col: str, arrival: str, prefix: str, clamp_ms: int | None,
-                     delay: str) -> DataFrame:
-    ms = F.col(seconds_col) * 1000
-    clock = _clock(ms, clamp_ms, arrival)
-    return df.withColumn(f"{prefix}_time", F.timestamp_millis(clock)).withWatermark(f"{prefix}_time", delay)
+def start_order_wide_on_time(spark: SparkSession, facts_folder: str, dims_root: str, output: str, checkpoint: str,
+                             lower_s: int = -O.DEFAULT_BAND_S, upper_s: int = O.DEFAULT_BAND_S,
+                             delay: str = "3 seconds", trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Join order headers and lines by event time, without those that arrive behind the watermark.
+
+    The watermark follows the creation times at a distance of ``delay``, so
+    Spark keeps only recent rows in state.  Use ``start_order_wide`` where
+    late rows count.
+    """
+    clock = lambda df, column, name: df.withColumn(name, F.timestamp_seconds(column)).withWatermark(name, delay)
+    headers = clock(O.accepted(O.parse_headers(_fact_stream(spark, facts_folder, O.HEADER_TOPIC, max_files_per_trigger))),
+                    "header_sec", "h_time")
+    lines = clock(O.accepted(O.parse_lines(_fact_stream(spark, facts_folder, O.LINE_TOPIC, max_files_per_trigger))),
+                  "line_sec", "l_time")
+    cond = ((lines["line_order_id"] == headers["order_id"])
+            & (lines["l_time"] >= headers["h_time"] + F.expr(f"INTERVAL {lower_s} seconds"))
+            & (lines["l_time"] <= headers["h_time"] + F.expr(f"INTERVAL {upper_s} seconds")))
+    wide = O.wide_rows(headers.join(lines, cond, "inner"))
+    store = DimensionStore(spark, dims_root)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(O.enrich_wide(batch, store.state()).select(*O.WIDE_COLUMNS), output, batch_id)
+
+    return _start(wide, "order_wide_on_time", checkpoint, sink, trigger)
 
 
 # Running to completion ----------------------------------------------------------

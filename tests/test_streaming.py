@@ -166,3 +166,24 @@ def test_region_stream_drops_rows_behind_the_watermark(spark, tmp_path):
     batch = region_pv_sql(spark, spark.createDataFrame(on_time, "ms LONG, region STRING, user_id STRING").select(
         F.timestamp_millis("ms").alias("access_time"), "region", "user_id"), view="on_time_accesses")
     assert sorted((r["region"], r["win_start"].minute, r["pv"]) for r in batch.collect()) == got
+
+
+def test_order_stream_joins_late_lines_and_keeps_rejects(spark, tmp_path):
+    work = str(tmp_path)
+    day = "2026-05-04 "
+    # Made-up facts: (seq, hours until arrival, topic, data), one file each; the last line lies outside the band.
+    facts = [(1, 0, "dwd_order_info", {"id": 7, "create_time": day + "23:59:58"}),
+             (2, 2, "dwd_order_detail", {"id": 70, "order_id": 7, "create_time": "2026-05-05 00:00:02"}),
+             (3, 3, "dwd_order_detail", {"id": 80, "order_id": 8, "create_time": day + "10:00:00"}),
+             (4, 9, "dwd_order_info", {"id": 8, "create_time": day + "10:00:00"}),
+             (5, 9, "dwd_order_detail", {"id": 81, "order_id": 8, "create_time": "0000-00-00 00:00:00"}),
+             (6, 9, "dwd_order_detail", {"id": 82, "order_id": 8, "create_time": day + "10:00:06"})]
+    for seq, hours, topic, data in facts:
+        row = spark.createDataFrame([(seq, T0 + hours * 3_600_000, json.dumps(data))], "seq LONG, ms LONG, value STRING")
+        write_file(row.select("seq", F.timestamp_millis("ms").alias("ingest_time"), "value"), f"{work}/facts/batch_id={seq}", f"topic={topic}")
+        if seq > 1:
+            J.run_to_end(J.start_order_wide(spark, f"{work}/facts", f"{work}/dims", f"{work}/wide", f"{work}/ckpt"))
+    got = sorted((r["header_seq"], r["line_seq"]) for r in read_batches(spark, f"{work}/wide").collect())
+    assert got == [(1, 2), (4, 3)]
+    rejects = [(r["kind"], r["seq"], r["reject"]) for r in read_batches(spark, f"{work}/wide_rejects").collect()]
+    assert rejects == [("line", 5, "bad_create_time")]
