@@ -1,14 +1,16 @@
 """Line deduplication that also finds slightly changed lines, with Spark's own functions only.
 
 Lines are normalised, and equal ones become one.  Each distinct line gets a
-64-bit SimHash of its words.  Two hashes that differ in at most three bits agree
+63-bit SimHash of the set of its words, so that long lines don't look alike for
+their frequent words, and digits and punctuation count for nothing in it.  Two hashes that differ in at most three bits agree
 in at least two of five blocks, so lines meet in one bucket per pair of blocks.
-Edit similarity confirms a link, and of each connected group only the first
+The edits between their words confirm a link, and of each connected group only the first
 occurrence stays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -17,41 +19,49 @@ from pyspark.sql import functions as F
 from shoptide.llm.graph import linked_groups
 from shoptide.llm.storage import stored
 
-BITS, FAR = 64, 3
+FAR = 3
+# Bits are counted three at a time, in lanes of one number.
+LANES, WIDTH = 3, 21
+# Digits are read as one digit and these signs are left out, in the hashes only.
+DIGITS, SIGNS = "123456789", ".,;:!?\"'()"
 # First bit and width of each block.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
 
 
-def normalised(line: Column) -> Column:
-    return F.lower(F.trim(line))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, place (from 0), line (normalised) and line_id of each line of docs."""
-    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    return split.select("doc_id", "place", normalised(F.col("raw")).alias("line")).withColumn("line_id", F.xxhash64("line"))
+def _lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """doc_id, place (from 0), line (normalised) and line_id of each line of docs with least_words words or more."""
+    split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "raw"))
+    lines = split.select("doc_id", "place", F.trim("raw").alias("line"))
+    return lines.where(F.substring_index("line", " ", least_words - 1) != F.col("line")).withColumn("line_id", F.xxhash64("line"))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """The SimHash of each row of lines (doc_id, place, line_id, line), one bit per sign of the summed word hashes.
+    """The SimHash of each row of lines (doc_id, place, line_id, line), each bit as in most hashes of its distinct words.
 
-    Bits are counted two at a time, in the halves of a 64-bit number.
+    In a line of over a million different words, counts run into each other,
+    so near copies of it can be missed.
     """
-    pair = (1 << BITS // 2) + 1
-    words = lines.select("doc_id", "place", "line_id", F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
+    lanes = sum(1 << WIDTH * lane for lane in range(LANES))
+    words = F.array_distinct(F.split(F.translate("line", DIGITS + SIGNS, "0" * len(DIGITS)), " "))
+    words = lines.select("doc_id", "place", "line_id", F.explode(words).alias("word")).withColumn("h", F.xxhash64("word"))
     counts = words.groupBy("doc_id", "place", "line_id").agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(pair))).alias(f"c{bit}") for bit in range(BITS // 2)])
-    # The sign of n - 2 * count says whether most words have a bit.  A loop over an array keeps the compiled code small.
-    sign = lambda count: F.shiftrightunsigned(F.col("n") - count - count, 63)
-    halves = F.array(*[F.col(f"c{bit}") for bit in range(BITS // 2)])
-    both = lambda c: F.shiftleft(sign(F.shiftrightunsigned(c, 32)), 32).bitwiseOR(sign(c.bitwiseAND(F.lit((1 << 32) - 1))))
-    total = F.aggregate(F.transform(halves, lambda c, bit: F.call_function("shiftleft", both(c), bit)), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+        F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(lanes))).alias(f"c{bit}") for bit in range(WIDTH)])
+    # With its top bit set, a lane keeps that bit after the subtraction if most words have the lane's bit.
+    top, half = F.lit(lanes << WIDTH - 1), (F.shiftright("n", 1) + 1) * F.lit(lanes)
+    most = lambda bit: F.shiftleft(F.shiftrightunsigned((F.col(f"c{bit}").bitwiseOR(top) - half).bitwiseAND(top), WIDTH - 1), bit)
+    total = reduce(Column.bitwiseOR, map(most, range(WIDTH)))
     return counts.select("doc_id", "place", "line_id", total.alias("simhash"))
 
 
+def _letters(line: Column) -> Column:
+    """A text with one character for each word of line, below the surrogates; different words rarely share one."""
+    codes = F.transform(F.split(line, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD7FF)) + 1), 4, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
 def _edits_within(most: Column) -> Column:
     """Whether line_a turns into line_b in at most `most` edits; few edits are tried first, as they take less work."""
-    tries = [F.least(F.lit(step), most) for step in (32, 512)] + [most]
+    tries = [F.least(F.lit(32), most), most]
     alike = F.lit(False)
     for limit in reversed(tries):
         alike = F.when(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), limit.cast("int")) >= 0, True).otherwise(alike)
@@ -63,11 +73,10 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
 
     Lines of fewer than least_words words are never repeats, since they recur by
     chance.  Lines are alike if their SimHashes differ in at most three bits and
-    at most 1 - similarity of the longer one's characters need an edit.  The
+    at most 1 - similarity of the longer one's words need an edit.  The
     occurrence that stays is the first by doc_id and place.
     """
-    long_enough = F.size(F.split("line", " ")) >= least_words
-    lines = _lines(docs).where(long_enough)
+    lines = _lines(docs, least_words)
     occurrences = stored(simhashes(lines))
     distinct = stored(occurrences.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")))
@@ -80,7 +89,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
         places = distinct.join(wanted, "line_id").select("line_id", "first.*")
-        texts = stored(lines.drop("line_id").join(places, ["doc_id", "place"]).groupBy("line_id").agg(F.min("line").alias("line")))
+        texts = stored(lines.drop("line_id").join(places, ["doc_id", "place"]).groupBy("line_id").agg(_letters(F.min("line")).alias("line")))
         one = lambda name: texts.select(F.col("line_id").alias(name), F.col("line").alias(f"line_{name}"))
         most = F.floor((1 - similarity) * F.greatest(F.char_length("line_a"), F.char_length("line_b")))
         return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within(most))
