@@ -202,8 +202,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 20_000, lea
                 found = _strongest([restorer.restore(text) for text in rows["text"].to_pylist()], features, weights)
                 yield pa.RecordBatch.from_arrays([*map(pa.array, found.T), rows["toxic"]], names=["a", "b", "c", "toxic"])
 
-    fitted = rows.mapInArrow(inputs, "a double, b double, c double, toxic int").orderBy("a", "b", "c", "toxic").toArrow()
-    slopes = _fit_slopes(np.column_stack([fitted[c].to_numpy() for c in "abc"]), fitted["toxic"].to_numpy())
+    fitted = rows.mapInArrow(inputs, "a double, b double, c double, toxic int").toArrow()
+    table = np.column_stack([fitted[c].to_numpy() for c in ("a", "b", "c", "toxic")])
+    table = table[np.lexsort(table.T)]  # sums of one order, so that reruns agree
+    slopes = _fit_slopes(table[:, :3], table[:, 3])
     return ToxicityModel(letters, features, weights, slopes)
 
 
