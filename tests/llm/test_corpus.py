@@ -160,6 +160,13 @@ def test_repeated_lines_leave_their_first_occurrence(spark):
     assert got[2] in ("short one", texts[2])  # as far as the hashes of the two lines agree
 
 
+def test_lines_with_another_number_are_repeats(spark):
+    """All lines are made up."""
+    texts = ["printed on page 12 of this old book", "Printed on page 13 of this old book", "12 14 15 16 17", "22 24 25 26 27", "printed on page"]
+    found = {r.doc_id: r.places for r in linededup.repeated_lines(_docs(spark, texts)).collect()}
+    assert found == {1: [0]}
+
+
 def test_language_scores(spark):
     texts = _prose(60, 80) + ODD
     model = prediction.train(_docs(spark, texts[:50]))
