@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shoptide.llm.storage import stored
 
 SMALL = 32
+# Members of a large bucket that are compared in one step, and those that one task compares with them.
+BLOCK, SHARE = 512, 2048
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -44,48 +46,82 @@ def components(edges: DataFrame) -> DataFrame:
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
+def _hub() -> Column:
+    return F.struct(F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("sketch").alias("hub_sketch"))
+
+
+def _alike(members: DataFrame, near: Callable[[Column, Column], Column], once: Column | None = None) -> DataFrame:
+    """Pairs of each row of members with those of its hubs that are in another group and near; where once holds, only with later ids."""
+    def wanted(hub: Column) -> Column:
+        apart = hub["hub_group"] != F.col("group")
+        if once is not None:
+            apart = apart & (~once | (F.col("id") < hub["hub"]))
+        return apart & near(F.col("sketch"), hub["hub_sketch"])
+
+    return members.select("id", "group", F.inline(F.filter("hubs", wanted))).select(
+        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"),
+        F.least("group", "hub_group").alias("low"), F.greatest("group", "hub_group").alias("high"))
+
+
+def _with_few(members: DataFrame, near: Callable[[Column, Column], Column], turn: int) -> DataFrame:
+    """Compare each member of a bucket with up to four: those that share most with others, and two picked by hashes."""
+    by = F.xxhash64(F.lit(turn), "id")
+    picks = [F.max(F.struct("reach", by.alias("h"), _hub().alias("hub"))), F.min(F.struct(by.alias("h"), _hub().alias("hub"))),
+             F.max(F.struct(by.alias("h"), _hub().alias("hub")))]
+    hubs = members.groupBy("bucket").agg(F.array_distinct(F.array(*[pick["hub"] for pick in picks])).alias("hubs"))
+    return _alike(members.join(hubs, "bucket"), near)
+
+
+def _with_all(members: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
+    """Compare all members of each bucket that are in different groups.
+
+    Of two such members, one at least is outside the group of any third one, so
+    only those outside are dealt into blocks, and every member meets each block.
+    """
+    main = members.groupBy("bucket").agg(
+        F.min(F.struct(F.xxhash64("id").alias("h"), "group"))["group"].alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
+    members = stored(members.join(main.where("low <> high").select("bucket", "main"), "bucket"))
+    shares = F.ceil(F.col("n") / SHARE)
+    blocks = (members.where("group <> main").groupBy("bucket", "n", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("block"))
+              .agg(F.collect_list(_hub()).alias("hubs")).select("bucket", "hubs", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("share")))
+    dealt = members.withColumn("share", F.pmod(F.xxhash64(F.lit(1), "id"), shares))
+    return _alike(dealt.join(blocks, ["bucket", "share"]), near, F.col("group") != F.col("main"))
+
+
 def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connect ids that share a bucket and are confirmed to be alike.
 
-    members has columns bucket, id and sketch.  In a bucket of up to SMALL
-    members all are compared at once.  In each round a larger one names up to
-    four hubs, picked by hashes that change with the round, and its n members
-    are compared with these only, which makes at most 4 * n pairs.  near tells
-    from two sketches whether a pair can be alike, and confirm returns those of
-    the pairs (a, b) left that are.  Rounds go on until all large buckets are
-    connected or one round finds no new link.  Returns node and component as
-    components() does.
+    members has columns bucket, id and sketch.  near tells from two sketches
+    whether a pair can be alike, and confirm returns those of the pairs (a, b)
+    left that are.  In a bucket of up to SMALL members all are compared at
+    once.  Those of a larger one are first compared with a few, twice, which
+    connects most copies of one original; then all that are still in different
+    groups are compared with each other, so no link is missed.  Returns node and
+    component as components() does.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(sizes, "bucket"))
-    groups, turn = None, 0
-    while True:
-        labelled = members.withColumn("group", F.col("id"))
+    small = members.where(F.col("n") <= SMALL).withColumn("group", F.col("id"))
+    large = members.where(F.col("n") > SMALL)
+    large = stored(large.join(large.groupBy("id").agg(F.sum("n").alias("reach")), "id"))
+    groups = None
+    for turn in range(3):
+        labelled = large.withColumn("group", F.col("id"))
         if groups is not None:
-            labelled = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+            labelled = (large.join(groups.withColumnRenamed("node", "id"), "id", "left")
                         .withColumn("group", F.coalesce("component", "id")).drop("component"))
-        ranked = [F.struct(F.xxhash64(F.lit(2 * turn + k), "id").alias("h"), F.struct(
-            F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("sketch").alias("hub_sketch")).alias("hub")) for k in (0, 1)]
-        picked = F.array_distinct(F.array(*[pick(by)["hub"] for by in ranked for pick in (F.min, F.max)]))
-        all_of_small = F.collect_list(F.when(F.col("n") <= SMALL, ranked[0]["hub"]))
-        buckets = stored(labelled.groupBy("bucket", "n").agg(
-            F.when(F.col("n") <= SMALL, all_of_small).otherwise(picked).alias("hubs"), F.min("group").alias("low"), F.max("group").alias("high"))
-            .where("low <> high").select("bucket", "n", "hubs"))
-        alike = F.filter("hubs", lambda hub: (hub["hub_group"] != F.col("group")) & near(F.col("sketch"), hub["hub_sketch"]))
-        pairs = stored(labelled.drop("n").join(buckets, "bucket").select("id", "group", F.inline(alike))
-                       .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"),
-                               F.least("group", "hub_group").alias("low"), F.greatest("group", "hub_group").alias("high")).distinct())
+        pairs = _with_few(labelled, near, turn) if turn < 2 else _with_all(labelled, near)
+        if turn == 0:
+            hubs = small.groupBy("bucket").agg(F.collect_list(_hub()).alias("hubs"))
+            pairs = pairs.union(_alike(small.join(hubs, "bucket"), near, F.lit(True)))
+        pairs = stored(pairs.distinct())
         links = confirm(pairs.select("a", "b")).select("a", "b").join(pairs, ["a", "b"])
         # Groups found before are single nodes now, so each round's graph is smaller than the last one's.
         merged = components(links.select(F.col("low").alias("a"), F.col("high").alias("b")))
-        if merged.isEmpty():
-            return groups if groups is not None else merged
         if groups is not None:
             moved = merged.select(F.col("node").alias("component"), F.col("component").alias("lower"))
             merged = groups.join(moved, "component", "left").select("node", F.coalesce("lower", "component").alias("component")).union(merged)
         groups = stored(merged)
-        still = buckets.where(F.col("n") > SMALL).select("bucket")
-        if still.isEmpty():
-            return groups
-        members = members.join(still, "bucket", "left_semi")
-        turn += 1
+        if large.isEmpty():
+            break
+    return groups

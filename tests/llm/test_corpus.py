@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.llm import chat, linededup, mixing, neardup, neighbours, packing, prediction, quality, toxicity, warc
+from shoptide.llm import chat, graph, linededup, mixing, neardup, neighbours, packing, prediction, quality, toxicity, warc
 from shoptide.llm.words import hash_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,6 +151,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_large_buckets_miss_no_link(spark):
+    """Pairs and a chain in one bucket, where most members are alike to one other only."""
+    rows = [(7, i, i) for i in range(700)]
+    near = lambda a, b: F.abs(a - b) == 1
+    confirm = lambda pairs: pairs.where("a % 2 = 0 or a >= 690")
+    got = {r.node: r.component for r in graph.linked_groups(spark.createDataFrame(rows, "bucket LONG, id LONG, sketch LONG"), near, confirm).collect()}
+    assert got == {i: i - 1 for i in range(1, 690, 2)} | {i: 690 for i in range(691, 700)}
+
+
 def test_repeated_lines_leave_their_first_occurrence(spark):
     line = " ".join(_prose(1, 150)[0].split())
     near = line.replace(line.split()[70], line.split()[70] + "s", 1)
