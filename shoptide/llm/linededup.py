@@ -1,31 +1,27 @@
 """Line deduplication that also finds slightly changed lines, with Spark's own functions only.
 
-Lines are normalised, and equal ones become one.  Each distinct line gets a
-63-bit SimHash of the set of its words, so that long lines don't look alike for
-their frequent words, and digits and punctuation count for nothing in it.  Two hashes that differ in at most three bits agree
-in at least two of five blocks, so lines meet in one bucket per pair of blocks.
-The edits between their words confirm a link, and of each connected group only the first
-occurrence stays.
+Lines are normalised, and equal ones become one.  If few words of a line are
+edited, some run of three words stays as it was.  So each distinct line is put
+into the buckets of RUNS of its runs, picked by their hashes, and lines that
+meet in one are compared: first by bitmaps of their words, which rule out only
+pairs that need too many edits, then by the edits themselves.  Of each connected
+group only the first occurrence stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.graph import linked_groups
 from shoptide.llm.storage import stored
 
-FAR = 3
-# Bits are counted three at a time, in lanes of one number.
-LANES, WIDTH = 3, 21
-# Digits are read as one digit and these signs are left out, in the hashes only.
+# Lines of up to RUNS + 2 words have all their runs compared.
+RUNS = 16
+# Lines of up to so many words also meet by single words.
+SHORT = 8
+# Digits are read as one digit and these signs are left out where lines are looked up, not where edits are counted.
 DIGITS, SIGNS = "123456789", ".,;:!?\"'()"
-# First bit and width of each block.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 12), (51, 12))
 
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
@@ -35,22 +31,24 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     return lines.where(F.substring_index("line", " ", least_words - 1) != F.col("line")).withColumn("line_id", F.xxhash64("line"))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """The SimHash of each row of lines (doc_id, place, line_id, line), each bit as in most hashes of its distinct words.
+def _bitmap(half: int) -> Column:
+    """One of two halves of a set of 128 bits, in which each hash of the column words sets one."""
+    none = F.lit(0).cast("long")
+    mine = lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1)) == half
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate("words", none, lambda found, h: found.bitwiseOR(F.when(mine(h), bit(h)).otherwise(none)))
 
-    In a line of over a million different words, counts run into each other,
-    so near copies of it can be missed.
-    """
-    lanes = sum(1 << WIDTH * lane for lane in range(LANES))
-    words = F.array_distinct(F.split(F.translate("line", DIGITS + SIGNS, "0" * len(DIGITS)), " "))
-    words = lines.select("doc_id", "place", "line_id", F.explode(words).alias("word")).withColumn("h", F.xxhash64("word"))
-    counts = words.groupBy("doc_id", "place", "line_id").agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(lanes))).alias(f"c{bit}") for bit in range(WIDTH)])
-    # With its top bit set, a lane keeps that bit after the subtraction if most words have the lane's bit.
-    top, half = F.lit(lanes << WIDTH - 1), (F.shiftright("n", 1) + 1) * F.lit(lanes)
-    most = lambda bit: F.shiftleft(F.shiftrightunsigned((F.col(f"c{bit}").bitwiseOR(top) - half).bitwiseAND(top), WIDTH - 1), bit)
-    total = reduce(Column.bitwiseOR, map(most, range(WIDTH)))
-    return counts.select("doc_id", "place", "line_id", total.alias("simhash"))
+
+def _buckets(lines: DataFrame) -> DataFrame:
+    """bucket, id and sketch (n, and a bitmap of the words) for each distinct line (line_id, line)."""
+    words = F.transform(F.split(F.translate("line", DIGITS + SIGNS, "0" * len(DIGITS)), " +"), lambda word: F.xxhash64(word))
+    hashed = lines.select("line_id", words.alias("words")).withColumn("n", F.size("words"))
+    runs = F.zip_with(F.zip_with("words", F.slice("words", 2, F.col("n")), lambda a, b: F.xxhash64(a, b)), F.slice("words", 3, F.col("n")),
+                      lambda ab, c: F.when(c.isNotNull(), F.xxhash64(ab, c)))
+    picked = F.slice(F.sort_array(F.array_distinct(F.array_compact(runs))), 1, RUNS)
+    keys = F.when(F.col("n") <= SHORT, F.array_union(picked, "words")).otherwise(picked)
+    return hashed.select(F.col("line_id").alias("id"), F.struct("n", _bitmap(0).alias("low"), _bitmap(1).alias("high")).alias("sketch"), keys.alias("keys")).select(
+        "id", "sketch", F.explode("keys").alias("bucket"))
 
 
 def _letters(line: Column) -> Column:
@@ -72,33 +70,31 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
     """Places of lines that repeat an earlier one, exactly or nearly: doc_id and places (from 0, sorted).
 
     Lines of fewer than least_words words are never repeats, since they recur by
-    chance.  Lines are alike if their SimHashes differ in at most three bits and
-    at most 1 - similarity of the longer one's words need an edit.  The
-    occurrence that stays is the first by doc_id and place.
+    chance.  Lines are alike if at most 1 - similarity of the longer one's words
+    need an edit.  The occurrence that stays is the first by doc_id and place.
     """
     lines = _lines(docs, least_words)
-    occurrences = stored(simhashes(lines))
-    distinct = stored(occurrences.groupBy("line_id").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.min("simhash").alias("simhash")))
+    distinct = stored(lines.groupBy("line_id").agg(
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line")))
 
-    block = [F.shiftrightunsigned("simhash", start).bitwiseAND(F.lit((1 << width) - 1)) for start, width in BLOCKS]
-    keys = [F.shiftleft(F.shiftleft(block[i], 13).bitwiseOR(block[j]), 4).bitwiseOR(F.lit(k)) for k, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))]
-    members = distinct.select(F.col("line_id").alias("id"), F.col("simhash").alias("sketch"), F.explode(F.array(*keys)).alias("bucket"))
-    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= FAR
+    def near(a: Column, b: Column) -> Column:
+        most = (1 - similarity) * F.greatest(a["n"], b["n"])
+        # An edit takes one word away and adds one at most.
+        apart = F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
+        return (F.abs(a["n"] - b["n"]) <= most) & (apart <= 2 * most)
 
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        places = distinct.join(wanted, "line_id").select("line_id", "first.*")
-        texts = stored(lines.drop("line_id").join(places, ["doc_id", "place"]).groupBy("line_id").agg(_letters(F.min("line")).alias("line")))
+        texts = stored(distinct.join(wanted, "line_id").select("line_id", _letters(F.col("line")).alias("line")))
         one = lambda name: texts.select(F.col("line_id").alias(name), F.col("line").alias(f"line_{name}"))
         most = F.floor((1 - similarity) * F.greatest(F.char_length("line_a"), F.char_length("line_b")))
         return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within(most))
 
-    groups = linked_groups(members, near, confirm).select(F.col("node").alias("line_id"), "component")
-    labelled = distinct.join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+    groups = linked_groups(_buckets(distinct), near, confirm).select(F.col("node").alias("line_id"), "component")
+    labelled = distinct.drop("line").join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     kept = labelled.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("total")).where("total > 1")
     stays = labelled.join(kept, "component").select("line_id", "stays")
-    return (occurrences.select("line_id", "doc_id", "place").join(stays, "line_id")
+    return (lines.select("line_id", "doc_id", "place").join(stays, "line_id")
             .where(F.struct("doc_id", "place") != F.col("stays")).groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
 

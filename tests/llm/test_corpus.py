@@ -166,7 +166,20 @@ def test_repeated_lines_leave_their_first_occurrence(spark):
     texts = [f"{line}\nshort one", f"new words here that nobody repeats\n  {line.upper()}", f"{near}\nshort one", None, ""]
     got = [r.text for r in linededup.drop_repeated_lines(_docs(spark, texts)).orderBy("doc_id").collect()]
     assert got[0] == texts[0] and got[1] == "new words here that nobody repeats" and got[3:] == [None, ""]
-    assert got[2] in ("short one", texts[2])  # as far as the hashes of the two lines agree
+    assert got[2] == "short one"
+
+
+def test_lines_with_changed_words_are_repeats(spark):
+    chance = random.Random(4)
+    texts = []
+    for length in (12, 22, 41, 61, 101):
+        for line in _prose(12, length, seed=length, vocabulary=5000):
+            words = line.split()
+            for place in chance.sample(range(length), length // 10):
+                words[place] = f"new{len(texts)}"
+            texts += [line, " ".join(words)]
+    found = {r.doc_id for r in linededup.repeated_lines(_docs(spark, texts)).collect()}
+    assert found == set(range(1, len(texts), 2))
 
 
 def test_lines_with_another_number_are_repeats(spark):
