@@ -20,15 +20,24 @@ from shoptide.llm.storage import stored
 RUNS = 16
 # Lines of up to so many words also meet by single words.
 SHORT = 8
+SPACES = "\t\r\v\f\u00a0\u3000"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 # Digits are read as one digit and these signs are left out where lines are looked up, not where edits are counted.
 DIGITS, SIGNS = "123456789", ".,;:!?\"'()"
 
 
-def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """doc_id, place (from 0), line (normalised) and line_id of each line of docs with least_words words or more."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """doc_id, place (from 0), line (normalised) and line_id of each line of docs that isn't blank."""
     split = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split(F.lower("text"), "\n")).alias("place", "raw"))
-    lines = split.select("doc_id", "place", F.trim("raw").alias("line"))
-    return lines.where(F.substring_index("line", " ", least_words - 1) != F.col("line")).withColumn("line_id", F.xxhash64("line"))
+    lines = split.select("doc_id", "place", F.trim(F.translate("raw", SPACES, " " * len(SPACES))).alias("line"))
+    return lines.where("line <> ''").withColumn("line_id", F.xxhash64("line"))
+
+
+def _words(line: Column) -> Column:
+    """The words of a normalised line; in scripts without spaces each character is one."""
+    # Their characters take three bytes, so few other lines are searched for them.
+    apart = F.when(F.octet_length(line) > 2 * F.char_length(line), F.trim(F.regexp_replace(line, UNSPACED, " $0 "))).otherwise(line)
+    return F.split(apart, " +")
 
 
 def _bitmap(half: int) -> Column:
@@ -39,10 +48,10 @@ def _bitmap(half: int) -> Column:
     return F.aggregate("words", none, lambda found, h: found.bitwiseOR(F.when(mine(h), bit(h)).otherwise(none)))
 
 
-def _buckets(lines: DataFrame) -> DataFrame:
-    """bucket, id and sketch (n, and a bitmap of the words) for each distinct line (line_id, line)."""
-    words = F.transform(F.split(F.translate("line", DIGITS + SIGNS, "0" * len(DIGITS)), " +"), lambda word: F.xxhash64(word))
-    hashed = lines.select("line_id", words.alias("words")).withColumn("n", F.size("words"))
+def _buckets(lines: DataFrame, least_words: int) -> DataFrame:
+    """bucket, id and sketch (n, and a bitmap of the words) for each distinct line (line_id, line) of least_words words or more."""
+    words = F.transform(_words(F.translate("line", DIGITS + SIGNS, "0" * len(DIGITS))), lambda word: F.xxhash64(word))
+    hashed = lines.select("line_id", words.alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= least_words)
     runs = F.zip_with(F.zip_with("words", F.slice("words", 2, F.col("n")), lambda a, b: F.xxhash64(a, b)), F.slice("words", 3, F.col("n")),
                       lambda ab, c: F.when(c.isNotNull(), F.xxhash64(ab, c)))
     picked = F.slice(F.sort_array(F.array_distinct(F.array_compact(runs))), 1, RUNS)
@@ -53,7 +62,7 @@ def _buckets(lines: DataFrame) -> DataFrame:
 
 def _letters(line: Column) -> Column:
     """A text with one character for each word of line, below the surrogates; different words rarely share one."""
-    codes = F.transform(F.split(line, " "), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD7FF)) + 1), 4, "0"))
+    codes = F.transform(_words(line), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD7FF)) + 1), 4, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
@@ -69,11 +78,11 @@ def _edits_within(most: Column) -> Column:
 def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Places of lines that repeat an earlier one, exactly or nearly: doc_id and places (from 0, sorted).
 
-    Lines of fewer than least_words words are never repeats, since they recur by
-    chance.  Lines are alike if at most 1 - similarity of the longer one's words
+    Lines of fewer than least_words words are repeats only if they are equal, and
+    blank ones never are.  Others are alike if at most 1 - similarity of the longer one's words
     need an edit.  The occurrence that stays is the first by doc_id and place.
     """
-    lines = _lines(docs, least_words)
+    lines = _lines(docs)
     distinct = stored(lines.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line")))
 
@@ -90,7 +99,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
         most = F.floor((1 - similarity) * F.greatest(F.char_length("line_a"), F.char_length("line_b")))
         return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within(most))
 
-    groups = linked_groups(_buckets(distinct), near, confirm).select(F.col("node").alias("line_id"), "component")
+    groups = linked_groups(_buckets(distinct, least_words), near, confirm).select(F.col("node").alias("line_id"), "component")
     labelled = distinct.drop("line").join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     kept = labelled.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("total")).where("total > 1")
     stays = labelled.join(kept, "component").select("line_id", "stays")

@@ -166,7 +166,14 @@ def test_repeated_lines_leave_their_first_occurrence(spark):
     texts = [f"{line}\nshort one", f"new words here that nobody repeats\n  {line.upper()}", f"{near}\nshort one", None, ""]
     got = [r.text for r in linededup.drop_repeated_lines(_docs(spark, texts)).orderBy("doc_id").collect()]
     assert got[0] == texts[0] and got[1] == "new words here that nobody repeats" and got[3:] == [None, ""]
-    assert got[2] == "short one"
+    assert got[2] == ""
+
+
+def test_short_and_unspaced_lines_are_repeats(spark):
+    """All lines are made up."""
+    texts = ["menu\n\n\u4eca\u65e5\u306f\u5929\u6c17\u304c\u3044\u3044\u3067\u3059\u306d", "Menu\r\n\n\u4eca\u65e5\u306f\u5929\u6c17\u304c\u3044\u3044\u3067\u3059\u3088", "one\ttwo", "one two", "menus"]
+    found = {r.doc_id: r.places for r in linededup.repeated_lines(_docs(spark, texts)).collect()}
+    assert found == {1: [0, 2], 3: [0]}
 
 
 def test_lines_with_changed_words_are_repeats(spark):
