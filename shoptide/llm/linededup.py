@@ -18,8 +18,10 @@ from shoptide.llm.storage import stored
 
 # Lines of up to RUNS + 2 words have all their runs compared.
 RUNS = 16
-# Lines of up to so many words also meet by single words.
+# Lines of up to so many words also meet by single words, and pairs of letters stand in for words in their bitmaps.
 SHORT = 8
+# Lines of up to so many words are also compared by characters.
+LONG = 32
 SPACES = "\t\r\v\f\u00a0\u3000"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 # Digits are read as one digit and these signs are left out where lines are looked up, not where edits are counted.
@@ -40,23 +42,31 @@ def _words(line: Column) -> Column:
     return F.split(apart, " +")
 
 
-def _bitmap(half: int) -> Column:
-    """One of two halves of a set of 128 bits, in which each hash of the column words sets one."""
+def _bitmap(column: str, half: int) -> Column:
+    """One of two halves of a set of 128 bits, in which each hash of a column sets one."""
     none = F.lit(0).cast("long")
     mine = lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1)) == half
     bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate("words", none, lambda found, h: found.bitwiseOR(F.when(mine(h), bit(h)).otherwise(none)))
+    return F.aggregate(column, none, lambda found, h: found.bitwiseOR(F.when(mine(h), bit(h)).otherwise(none)))
+
+
+def _apart(a: Column, b: Column, name: str) -> Column:
+    return sum((F.bit_count(a[f"{name}{half}"].bitwiseXOR(b[f"{name}{half}"])) for half in (0, 1)), F.lit(0))
 
 
 def _buckets(lines: DataFrame, least_words: int) -> DataFrame:
-    """bucket, id and sketch (n, and a bitmap of the words) for each distinct line (line_id, line) of least_words words or more."""
+    """bucket, id and sketch (words, characters and bitmaps) for each distinct line (line_id, line) of least_words words or more."""
     words = F.transform(_words(F.translate("line", DIGITS + SIGNS, "0" * len(DIGITS))), lambda word: F.xxhash64(word))
-    hashed = lines.select("line_id", words.alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= least_words)
+    hashed = lines.select("line_id", "line", words.alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= least_words)
+    letters = F.split("line", "")
+    pairs = F.zip_with(letters, F.slice(letters, 2, F.char_length("line")), lambda a, b: F.xxhash64(a, b))
+    hashed = hashed.withColumn("letters", F.when(F.col("n") <= SHORT, pairs).otherwise(F.array().cast("array<long>")))
     runs = F.zip_with(F.zip_with("words", F.slice("words", 2, F.col("n")), lambda a, b: F.xxhash64(a, b)), F.slice("words", 3, F.col("n")),
                       lambda ab, c: F.when(c.isNotNull(), F.xxhash64(ab, c)))
     picked = F.slice(F.sort_array(F.array_distinct(F.array_compact(runs))), 1, RUNS)
     keys = F.when(F.col("n") <= SHORT, F.array_union(picked, "words")).otherwise(picked)
-    return hashed.select(F.col("line_id").alias("id"), F.struct("n", _bitmap(0).alias("low"), _bitmap(1).alias("high")).alias("sketch"), keys.alias("keys")).select(
+    sketch = F.struct("n", F.char_length("line").alias("chars"), *[_bitmap(name, half).alias(f"{name}{half}") for name in ("words", "letters") for half in (0, 1)])
+    return hashed.select(F.col("line_id").alias("id"), sketch.alias("sketch"), keys.alias("keys")).select(
         "id", "sketch", F.explode("keys").alias("bucket"))
 
 
@@ -66,12 +76,13 @@ def _letters(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _edits_within(most: Column) -> Column:
-    """Whether line_a turns into line_b in at most `most` edits; few edits are tried first, as they take less work."""
-    tries = [F.least(F.lit(32), most), most]
+def _edits_within(name: str, share: float) -> Column:
+    """Whether at most share of the longer one of two texts needs an edit; few edits are tried first, as they take less work."""
+    a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
+    most = F.floor(share * F.greatest(F.char_length(a), F.char_length(b)) + 1e-9)
     alike = F.lit(False)
-    for limit in reversed(tries):
-        alike = F.when(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), limit.cast("int")) >= 0, True).otherwise(alike)
+    for limit in (most, F.least(F.lit(32), most)):
+        alike = F.when(F.call_function("levenshtein", a, b, limit.cast("int")) >= 0, True).otherwise(alike)
     return alike
 
 
@@ -80,24 +91,25 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
 
     Lines of fewer than least_words words are repeats only if they are equal, and
     blank ones never are.  Others are alike if at most 1 - similarity of the longer one's words
-    need an edit.  The occurrence that stays is the first by doc_id and place.
+    need an edit, or of its characters if both have up to LONG words.  The occurrence that stays is the first by doc_id and place.
     """
     lines = _lines(docs)
     distinct = stored(lines.groupBy("line_id").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line")))
 
     def near(a: Column, b: Column) -> Column:
-        most = (1 - similarity) * F.greatest(a["n"], b["n"])
-        # An edit takes one word away and adds one at most.
-        apart = F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
-        return (F.abs(a["n"] - b["n"]) <= most) & (apart <= 2 * most)
+        most = lambda unit: (1 - similarity) * F.greatest(a[unit], b[unit]) + 1e-9
+        # An edit takes one word away and adds one at most, or two pairs of letters each.
+        by_words = (F.abs(a["n"] - b["n"]) <= most("n")) & (_apart(a, b, "words") <= 2 * most("n"))
+        by_letters = (F.greatest(a["n"], b["n"]) <= SHORT) & (F.abs(a["chars"] - b["chars"]) <= most("chars")) & (_apart(a, b, "letters") <= 4 * most("chars"))
+        return by_words | by_letters
 
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        texts = stored(distinct.join(wanted, "line_id").select("line_id", _letters(F.col("line")).alias("line")))
-        one = lambda name: texts.select(F.col("line_id").alias(name), F.col("line").alias(f"line_{name}"))
-        most = F.floor((1 - similarity) * F.greatest(F.char_length("line_a"), F.char_length("line_b")))
-        return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within(most))
+        short = F.when(F.size(_words(F.col("line"))) <= LONG, F.col("line"))
+        texts = stored(distinct.join(wanted, "line_id").select("line_id", _letters(F.col("line")).alias("words"), short.alias("line")))
+        one = lambda name: texts.select(F.col("line_id").alias(name), F.col("words").alias(f"words_{name}"), F.col("line").alias(f"line_{name}"))
+        return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within("words", 1 - similarity) | _edits_within("line", 1 - similarity))
 
     groups = linked_groups(_buckets(distinct, least_words), near, confirm).select(F.col("node").alias("line_id"), "component")
     labelled = distinct.drop("line").join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))

@@ -169,6 +169,14 @@ def test_repeated_lines_leave_their_first_occurrence(spark):
     assert got[2] == ""
 
 
+def test_edits_count_up_to_the_stated_share(spark):
+    """All lines are made up."""
+    texts = ["alpha beta gamma delta omega", "alpha beta other delta omega", "from 12:30 to 14:45 on 03.05.2021", "from 11:20 to 14:55 on 04.05.2021",
+             "quick brwn foxes jump there", "quick brown foxes jmp there", "a b c d e f g h i j", "a x c d e f y h i j", "v w x y z", "v w 1 2 z"]
+    found = {r.doc_id for r in linededup.repeated_lines(_docs(spark, texts)).collect()}
+    assert found == {1, 3, 5, 7}
+
+
 def test_short_and_unspaced_lines_are_repeats(spark):
     """All lines are made up."""
     texts = ["menu\n\n\u4eca\u65e5\u306f\u5929\u6c17\u304c\u3044\u3044\u3067\u3059\u306d", "Menu\r\n\n\u4eca\u65e5\u306f\u5929\u6c17\u304c\u3044\u3044\u3067\u3059\u3088", "one\ttwo", "one two", "menus"]
