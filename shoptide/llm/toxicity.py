@@ -30,6 +30,7 @@ _SIGNS = re.escape("".join(READINGS))
 # A word of letters and signs mixed, or one that repeats a letter three times; longer ones are keys or addresses.
 DISGUISED = re.compile(rf"(?=.{{3,32}}$)(?:[{_SIGNS}]*[a-z]+[{_SIGNS}][a-z{_SIGNS}]*|[{_SIGNS}]+[a-z][a-z{_SIGNS}]*|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*)[.,;:?]*")
 SPACED = re.compile(r"(?<!\S)\S(?:[ .\-_]\S){3,}(?!\S)")
+_GAPS = re.compile(r"(\s+)")
 _BETWEEN = re.compile(r"[ .\-_]")
 _RUN = re.compile(r"(.)\1*", re.DOTALL)
 
@@ -111,7 +112,7 @@ class Restorer(dict):
 
     def restore(self, text: str | None) -> str:
         """The text in lower case with each disguised word replaced by its likeliest reading."""
-        text = " ".join(map(self.__getitem__, (text or "").lower().split(" ")))
+        text = "".join(map(self.__getitem__, _GAPS.split((text or "").lower())))
         return SPACED.sub(lambda m: restore_word(m[0], self.letters), text)
 
 

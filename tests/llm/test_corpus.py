@@ -231,9 +231,9 @@ def test_disguised_words_are_restored(spark):
     labels = spark.createDataFrame([(i, int(i >= 200)) for i in range(260)], "doc_id LONG, toxic INT")
     model = toxicity.train_toxicity(docs, labels)
     new = _prose(1, 40, seed=9, vocabulary=50)[0]
-    texts = [new, f"{new} bl0rgit", f"{new} b l o r g i t", f"{new} blorgiiiit", None, ""]
+    texts = [new, f"{new} bl0rgit", f"{new} b l o r g i t", f"{new} blorgiiiit", f"{new}\nbl0rgit\t{new}", None, ""]
     scores = [r.score for r in toxicity.score_toxicity(_docs(spark, texts), model).orderBy("doc_id").collect()]
-    assert max(scores[0], *scores[4:]) < 0.3 < min(scores[1:4])
+    assert max(scores[0], *scores[5:]) < 0.3 < min(scores[1:5])
 
 
 def test_neighbours_match_brute_force(spark):
