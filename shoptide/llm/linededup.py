@@ -111,7 +111,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
         one = lambda name: texts.select(F.col("line_id").alias(name), F.col("words").alias(f"words_{name}"), F.col("line").alias(f"line_{name}"))
         return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within("words", 1 - similarity) | _edits_within("line", 1 - similarity))
 
-    groups = linked_groups(_buckets(distinct, least_words), near, confirm).select(F.col("node").alias("line_id"), "component")
+    groups = linked_groups(stored(_buckets(distinct, least_words)), near, confirm).select(F.col("node").alias("line_id"), "component")
     labelled = distinct.drop("line").join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     kept = labelled.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("total")).where("total > 1")
     stays = labelled.join(kept, "component").select("line_id", "stays")
