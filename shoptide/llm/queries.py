@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.llm.audit import audit_filters, text_failures
 from shoptide.llm.chat import parse_turns, reply_examples, trainable_text
 from shoptide.llm.linededup import drop_repeated_lines
 from shoptide.llm.mixing import plan_mix
 from shoptide.llm.neardup import group_near_duplicates
 from shoptide.llm.neighbours import nearest_neighbours
 from shoptide.llm.packing import pack
+from shoptide.llm.periods import collapse_runs
+from shoptide.llm.personal import find_personal_data
 from shoptide.llm.prediction import score, train
 from shoptide.llm.quality import judge_texts, train_line_model
 from shoptide.llm.storage import shared_folder, stored
@@ -121,3 +124,40 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"]).toDF("id", "vector")
     found = nearest_neighbours(vectors, F.col("id") % 100 == 0)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: how many, the most often repeated one, and digests of all runs and of what is left.
+
+    Among runs repeated equally often, the first and then the one of the
+    shortest period counts.  A document without runs has none, and nulls for it.
+    """
+    best = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"),
+                       lambda top, run: F.when(top.isNull() | (run.length * top.period > top.length * run.period), run).otherwise(top))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    found = collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", "best.start", "best.length", "best.period",
+                        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what has its plain form, and all spans as text."""
+    spans = find_personal_data(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    plain = F.filter("spans", lambda span: span.plain)
+    written = lambda chosen: F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda span: span.plain & (span.kind == kind))).cast("long").alias(f"n_{kind}")
+    return spans.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order they could run in, and each one's share of all removals."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "source"])
+    labels = read_table(spark, folder, "labels", ["doc_id", "quality", "toxic"]).groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    found = text_failures(docs).join(labels, "doc_id", "left").select(
+        F.coalesce("source", F.lit("")).alias("part"), "failed", "good", "toxic")
+    return audit_filters(found, "ABCDE", ("good", "toxic"))
