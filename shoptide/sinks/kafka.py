@@ -22,6 +22,20 @@ def write_kafka(df: DataFrame, servers: str, topic: str | None = None, value: st
     writer.save()
 
 
+def kafka_publisher(servers: str, topics: dict[str, str] | None = None):
+    """Publish a job's outputs to Kafka; ``topics`` renames outputs, others go to a topic of their name.
+
+    Rows with a ``topic`` column choose their own topic.  Rows without a
+    ``value`` are written as JSON objects.
+    """
+    def publish(rows: DataFrame, name: str, batch_id: int) -> None:
+        if "value" not in rows.columns:
+            rows = rows.withColumn("value", F.to_json(F.struct(*rows.columns)))
+        write_kafka(rows, servers, None if "topic" in rows.columns else (topics or {}).get(name, name))
+
+    return publish
+
+
 def start_kafka_stream(df: DataFrame, servers: str, checkpoint: str, topic: str | None = None,
                        value: str = "value"):
     """Stream ``value`` text to Kafka, one topic or the per-row ``topic`` column."""

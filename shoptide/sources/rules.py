@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.operators.changes import column_list, key_column
+from shoptide.sources.jdbc import read_query
 from shoptide.sources.tables import TOPIC_COLUMNS, read_table
 
 RULE_COLUMNS = TOPIC_COLUMNS["table_process"]
@@ -29,10 +30,7 @@ def read_rules(spark: SparkSession, folder: str) -> DataFrame:
 def read_rules_jdbc(spark: SparkSession, url: str, table: str = "table_process",
                     properties: dict[str, str] | None = None) -> DataFrame:
     """Rules from the configuration database, every column kept."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load().select(*RULE_COLUMNS)
+    return read_query(spark, url, f"SELECT {', '.join(RULE_COLUMNS)} FROM {table}", properties)
 
 
 def validate_rules(rules: DataFrame) -> tuple[DataFrame, int]:

@@ -1,8 +1,9 @@
 """Structured Streaming jobs of the warehouse.
 
-Every job reads a topic (a Kafka topic or a folder of message files), keeps
-one checkpoint location per query, and writes each micro-batch into folders
-named by the batch id, so a replayed batch replaces its own output.  Jobs
+Every job reads a topic: a folder of message files, or any stream the caller
+passes in.  It keeps one checkpoint location per query, and writes each
+micro-batch into folders named by the batch id, so a replayed batch changes
+nothing, or hands it to the caller's function (see ``sinks.batches.publisher``).  Jobs
 chain through those folders: the log split writes start, page and display
 topics that the unique-visit and bounce jobs read; change routing writes fact
 topics that the wide-order job reads, and a versioned dimension store that
@@ -14,8 +15,10 @@ process what is available, then stop) to run continuously instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,15 +26,16 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from shoptide.functions import timekeys as T
 from shoptide.functions import variant as V
+from shoptide.operators import capture as CP
 from shoptide.operators import changes as C
 from shoptide.operators import dimensions as D
 from shoptide.operators import logs as L
 from shoptide.operators import orders as O
 from shoptide.plans.access_reports import region_pv_sql
-from shoptide.sinks.batches import write_batch, write_topic
+from shoptide.sinks.batches import Publish, batch_path, publisher, read_batches, write_batch
 from shoptide.sinks.dimstore import DimensionStore
 from shoptide.sources.rules import RuleSetError, read_rules, validate_rules
-from shoptide.sources.topics import PAGE_ACCESS_SCHEMA, read_topic_stream
+from shoptide.sources.topics import PAGE_ACCESS_SCHEMA, open_topic, read_topic_stream
 from shoptide.streaming import state as S
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -47,6 +51,21 @@ def _start(df: DataFrame, name: str, checkpoint: str, sink: Callable[[DataFrame,
     return writer.start()
 
 
+@contextmanager
+def _computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """The micro-batch, computed once and whole.
+
+    Spark saves the state of a stateful job only for partitions that something
+    reads, and a replayed batch whose folders are complete writes nothing.
+    """
+    batch = batch.persist()
+    try:
+        batch.count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def _clock(ts: F.Column, clamp_ms: int | None, arrival: str = "ingest_time") -> F.Column:
     """Event time for watermarking: the event time, but from ``clamp_ms`` before arrival up to arrival.
 
@@ -63,7 +82,7 @@ def _clock(ts: F.Column, clamp_ms: int | None, arrival: str = "ingest_time") ->
 
 # Behaviour logs ---------------------------------------------------------------
 
-def start_log_split(spark: SparkSession, source: str, output: str, checkpoint: str,
+def start_log_split(spark: SparkSession, source: str | DataFrame, output: str | Publish, checkpoint: str,
                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean the behaviour-log topic: rejects, new-visitor repair, start/page/display topics.
 
@@ -71,7 +90,8 @@ def start_log_split(spark: SparkSession, source: str, output: str, checkpoint: s
     ingest_time, value as JSON), ``rows`` (the split as rows) and ``rejects``
     (with reasons).  The repair keeps each device's claim day in state.
     """
-    raw = read_topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    raw = open_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
+    publish = publisher(output)
     rejects = (L.log_rejects(raw)
                .select(F.lit(None).cast("string").alias("mid"), "seq", "ingest_time", "value",
                        F.col("reason")))
@@ -84,39 +104,34 @@ def start_log_split(spark: SparkSession, source: str, output: str, checkpoint: s
         rejects, allowMissingColumns=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(batch.where(F.col("reason").isNotNull()).select("seq", "ingest_time", "value", "reason"),
-                        f"{output}/rejects", batch_id)
+        with _computed(batch) as batch:
+            publish(batch.where(F.col("reason").isNotNull()).select("seq", "ingest_time", "value", "reason"), "rejects", batch_id)
             logs = V.with_parsed(batch.where(F.col("reason").isNull()))
             docs = logs.withColumn("value", L.repaired_document(logs))
-            write_batch(docs.where(F.col("is_start")).select("seq", "ingest_time", "value"),
-                        f"{output}/start", batch_id)
-            write_batch(docs.where(~F.col("is_start")).select("seq", "ingest_time", "value"),
-                        f"{output}/page", batch_id)
+            publish(docs.where(F.col("is_start")).select("seq", "ingest_time", "value"), "start", batch_id)
+            publish(docs.where(~F.col("is_start")).select("seq", "ingest_time", "value"), "page", batch_id)
             displays = L.display_rows(L.page_logs(logs))
-            write_batch(displays.select("seq", "display_index", L.display_document(displays).alias("value")),
-                        f"{output}/display", batch_id)
-            write_batch(L.split_rows(logs), f"{output}/rows", batch_id)
-        finally:
-            batch.unpersist()
+            publish(displays.select("seq", "display_index", L.display_document(displays).alias("value")), "display", batch_id)
+            publish(L.split_rows(logs), "rows", batch_id)
 
     return _start(both, "log_split", checkpoint, sink, trigger)
 
 
-def _page_stream(spark: SparkSession, pages_topic: str, max_files_per_trigger: int | None) -> DataFrame:
-    raw = read_topic_stream(spark, f"{pages_topic}", max_files_per_trigger=max_files_per_trigger)
+def _page_stream(spark: SparkSession, pages: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    raw = open_topic(spark, pages, max_files_per_trigger=max_files_per_trigger)
     return L.page_logs(L.valid_logs(raw)).drop("doc")
 
 
-def start_unique_visit(spark: SparkSession, pages_topic: str, output: str, checkpoint: str,
+def start_unique_visit(spark: SparkSession, pages_topic: str | DataFrame, output: str | Publish, checkpoint: str,
                        retention_ms: int = 2 * 86_400_000, clamp_ms: int = 60_000, delay_ms: int = 120_000,
                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Publish each device's first-arrived entry page of every UTC day, once.
 
     A device-day's mark stays in state for ``retention_ms`` after the day
     ends (or after its latest row arrived, if later), so state does not grow
-    with the number of days seen.
+    with the number of days seen.  Published device-days are also written by day
+    below ``<checkpoint>_published``, where those that arrive after their mark
+    may have gone are looked up.
     """
     entries = (_page_stream(spark, pages_topic, max_files_per_trigger).where(F.col("is_entry"))
                .withColumn("clock", _clock(F.col("ts"), clamp_ms))
@@ -125,26 +140,39 @@ def start_unique_visit(spark: SparkSession, pages_topic: str, output: str, check
                .select("mid", T.day_key(F.col("ts")).alias("day"), "ts", "seq", "page_id", "is_new",
                        "clock", "event_time"))
     firsts = entries.groupBy("mid", "day").applyInPandasWithState(
-        S.make_first_visit(retention_ms), "mid STRING, day STRING, ts LONG, seq LONG, page_id STRING, is_new STRING",
+        S.make_first_visit(retention_ms),
+        "mid STRING, day STRING, ts LONG, seq LONG, page_id STRING, is_new STRING, late BOOLEAN",
         S.FIRST_VISIT_STATE, "append", "EventTimeTimeout")
+    publish, known = publisher(output), f"{checkpoint}_published"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        with _computed(batch) as batch:
+            days = [row["day"] for row in batch.where("late").select("day").distinct().collect()]  # one value a calendar day
+            visits = batch.drop("late")
+            if days and batch_id:
+                earlier = (spark.read.schema("mid STRING, day STRING, batch_id LONG").option("basePath", known).parquet(known)
+                           .where(F.col("day").isin(days) & (F.col("batch_id") < batch_id)))
+                visits = visits.join(earlier, ["mid", "day"], "left_anti").select(*visits.columns)
+            write_batch(visits.select("mid", "day"), known, batch_id, partition_by=["day"])
+            publish(visits, "", batch_id)
 
     return _start(firsts, "unique_visit", checkpoint, sink, trigger)
 
 
-def start_bounce(spark: SparkSession, pages_topic: str, output: str, checkpoint: str,
+def start_bounce(spark: SparkSession, pages_topic: str | DataFrame, output: str | Publish, checkpoint: str,
                  timeout_ms: int = 10_000, delay_ms: int = 120_000, clamp_ms: int | None = 60_000,
-                 retention_ms: int = 86_400_000, horizon_ms: int = 7 * 86_400_000, trigger: dict | None = None,
+                 retention_ms: int = 86_400_000, horizon_ms: int | None = None, trigger: dict | None = None,
                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Publish entry pages with no further page log of the device within ``timeout_ms``.
 
     Event time is the log's ``ts`` with a watermark ``delay_ms`` behind the
     largest seen.  With ``clamp_ms`` set, late rows are assessed instead of
     dropped (see ``_clock``); with ``clamp_ms=None`` rows behind the
-    watermark are dropped.  An entry without a next log is published after
-    ``horizon_ms`` of event time, or when an end-of-input marker arrives.
+    watermark are dropped.  An entry followed by silence is published, with
+    no next time, once the watermark passes its deadline; a larger
+    ``horizon_ms`` waits so long for the time of the next log.  If a log from
+    within the timeout arrives after that, the entry's row is written again to
+    ``<output>_withdrawn``, as long as it is no older than ``retention_ms``.
     """
     pages = _page_stream(spark, pages_topic, max_files_per_trigger)
     clocked = (pages.withColumn("clock", _clock(F.col("ts"), clamp_ms))
@@ -152,104 +180,129 @@ def start_bounce(spark: SparkSession, pages_topic: str, output: str, checkpoint:
                .withWatermark("event_time", f"{delay_ms} milliseconds")
                .select("mid", "ts", "seq", "page_id", "is_entry", "clock", "event_time"))
     detected = clocked.groupBy("mid").applyInPandasWithState(
-        S.make_bounce_detector(timeout_ms, retention_ms, horizon_ms), S.BOUNCE_OUTPUT, S.BOUNCE_STATE,
+        S.make_bounce_detector(timeout_ms, retention_ms, timeout_ms if horizon_ms is None else horizon_ms), S.BOUNCE_OUTPUT, S.BOUNCE_STATE,
         "append", "EventTimeTimeout")
+    publish = publisher(output, joint="_")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        with _computed(batch) as batch:
+            publish(batch.where("not withdrawn").drop("withdrawn"), "", batch_id)
+            publish(batch.where("withdrawn").drop("withdrawn"), "withdrawn", batch_id)
 
     return _start(detected, "bounce", checkpoint, sink, trigger)
 
 
-def start_region_pv(spark: SparkSession, source: str, output: str, checkpoint: str, delay: str = "0 seconds",
+def start_region_pv(spark: SparkSession, source: str | DataFrame, output: str | Publish, checkpoint: str, delay: str = "0 seconds",
                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Two-minute tumbling counts per region over a SQL view, emitted when the watermark closes a window."""
-    accesses = (read_topic_stream(spark, source, PAGE_ACCESS_SCHEMA, max_files_per_trigger)
+    accesses = (open_topic(spark, source, PAGE_ACCESS_SCHEMA, max_files_per_trigger)
                 .withWatermark("access_time", delay))
     counts = region_pv_sql(spark, accesses, view="page_access_stream")
 
+    publish = publisher(output, fmt="csv")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id, fmt="csv")
+        with _computed(batch) as batch:
+            publish(batch, "", batch_id)
 
     return _start(counts, "region_pv", checkpoint, sink, trigger)
 
 
 # Database changes ---------------------------------------------------------------
 
-class RuleCache:
-    """The routing rules, re-read every micro-batch.
+class RuleBook:
+    """The routing rules of each micro-batch, kept below ``folder``.
 
-    Each reload replaces the whole rule set.  A reload that finds no rule
-    keeps the last good set; the job fails only if no rule was ever loaded.
+    ``load_rules`` reads them anew for every batch, and each reload replaces the
+    whole rule set.  A reload that finds no valid rule set keeps the last good
+    one, also after a restart; the job fails only if there never was one.  A
+    replayed batch is routed by the rules it had before.
     """
 
-    def __init__(self, spark: SparkSession, rules_folder: str):
+    def __init__(self, spark: SparkSession, load_rules: Callable[[], DataFrame], folder: str):
         self.spark = spark
-        self.rules_folder = rules_folder
-        self.last: list | None = None
+        self.load_rules = load_rules
+        self.folder = folder
 
-    def load(self) -> tuple[DataFrame, int]:
+    def load(self, batch_id: int) -> tuple[DataFrame, int]:
         try:
-            rules, count = validate_rules(read_rules(self.spark, self.rules_folder))
+            write_batch(validate_rules(self.load_rules())[0], self.folder, batch_id)
+            used = batch_id
         except RuleSetError:
-            if not self.last:
+            try:
+                used = read_batches(self.spark, self.folder).agg(F.max("batch_id")).first()[0]
+            except AnalysisException:  # no batch has kept any rules
+                used = None
+            if used is None:
                 raise
-            return self.spark.createDataFrame(self.last, read_rules(self.spark, self.rules_folder).schema), \
-                len(self.last)
-        if count > C.MAX_BROADCAST_RULES:
-            # Too many rules to keep on the driver: use them as read, with no fallback copy.
-            return rules, count
-        self.last = rules.collect()
-        return self.spark.createDataFrame(self.last, rules.schema), count
+        return validate_rules(self.spark.read.parquet(batch_path(self.folder, used)))
 
 
-def start_cdc_route(spark: SparkSession, source: str, rules_folder: str, output: str, checkpoint: str,
+def start_cdc_route(spark: SparkSession, source: str | DataFrame, rules: str | Callable[[], DataFrame],
+                    output: str | Publish, checkpoint: str, dims_root: str | None = None,
                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
                     on_batch: Callable[[DataFrame, DimensionStore, int], None] | None = None) -> StreamingQuery:
     """Validate shop changes and route them by the rule table, every micro-batch.
 
-    Writes fact messages (kept data as JSON) to ``<output>/facts`` one folder
-    per topic, routing rows to ``routes``, unmatched valid changes to
-    ``unrouted``, rejects to ``rejects``, and upserts dimension changes into
-    the store at ``<output>/dims``.  Rules are re-read each batch.
+    Publishes fact messages (kept data as JSON, with the topic each one goes to)
+    as ``facts``, routing rows as ``routes``, unmatched valid changes as
+    ``unrouted`` and invalid ones as ``rejects``, and upserts dimension changes
+    into the store at ``dims_root`` (default: ``<output>/dims``).  ``rules`` is
+    the folder that holds the rule table, or a function that reads it, such as
+    one that calls ``read_rules_jdbc``; it is read again for each batch.
     ``on_batch(routed, store, batch_id)`` runs before the dimensions of the
     batch are applied, for lookups that must see only earlier batches.
     """
-    raw = read_topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    store = DimensionStore(spark, f"{output}/dims")
-    rules_cache = RuleCache(spark, rules_folder)
+    raw = open_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
+    store = DimensionStore(spark, dims_root or (f"{output}/dims" if isinstance(output, str) else f"{checkpoint}_dims"))
+    rule_book = RuleBook(spark, rules if callable(rules) else lambda: read_rules(spark, rules), f"{checkpoint}_rules")
+    publish = publisher(output)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rules, count = rules_cache.load()
-        batch = batch.persist()
-        try:
+        rules, count = rule_book.load(batch_id)
+        with _computed(batch) as batch:
             parsed = C.parse_changes(batch)
-            write_batch(parsed.where(F.col("reason").isNotNull()).select("seq", "ingest_time", "value", "reason"),
-                        f"{output}/rejects", batch_id)
+            publish(parsed.where(F.col("reason").isNotNull()).select("seq", "ingest_time", "value", "reason"), "rejects", batch_id)
             valid = parsed.where(F.col("reason").isNull()).drop("reason")
             routed = C.route_changes(valid, rules, count).persist()
-            write_batch(routed.select("seq", "source_table", "operate_type", "sink_type", "sink_table", "columns"),
-                        f"{output}/routes", batch_id)
+            publish(routed.select("seq", "source_table", "operate_type", "sink_type", "sink_table", "columns"), "routes", batch_id)
             facts = routed.where(F.col("sink_type") == "kafka").select(
                 "seq", "ingest_time", F.to_json("data").alias("value"), F.col("sink_table").alias("topic"))
-            write_topic(facts, f"{output}/facts", batch_id)
-            write_batch(C.unrouted_changes(valid, rules, count), f"{output}/unrouted", batch_id)
+            publish(facts, "facts", batch_id)
+            publish(C.unrouted_changes(valid, rules, count), "unrouted", batch_id)
             store.define_tables(D.table_definitions(rules))
             if on_batch is not None:
                 on_batch(routed, store, batch_id)
             store.apply(D.dimension_changes(routed), batch_id)
             routed.unpersist()
-        finally:
-            batch.unpersist()
 
     return _start(raw, "cdc_route", checkpoint, sink, trigger)
 
 
+def start_change_capture(spark: SparkSession, source: str | DataFrame, output: str | Publish, checkpoint: str,
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Convert captured row changes to the change records that ``start_cdc_route`` reads.
+
+    Publishes them as ``changes`` (seq, ingest_time, value) and messages that
+    cannot be converted as ``rejects``; tombstones are skipped.
+    """
+    raw = open_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
+    publish = publisher(output)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with _computed(batch) as batch:
+            publish(CP.to_change_records(batch).select("seq", "ingest_time", "value"), "changes", batch_id)
+            publish(CP.capture_rejects(batch), "rejects", batch_id)
+
+    return _start(raw, "change_capture", checkpoint, sink, trigger)
+
+
 # Orders ----------------------------------------------------------------------------
 
-def _fact_stream(spark: SparkSession, facts_folder: str, topic: str,
-                 max_files_per_trigger: int | None) -> DataFrame:
-    raw = read_topic_stream(spark, f"{facts_folder}/*/topic={topic}", max_files_per_trigger=max_files_per_trigger)
+def _fact_stream(spark: SparkSession, facts: str | DataFrame, topic: str, max_files_per_trigger: int | None) -> DataFrame:
+    """One topic of the routed facts, from their folder or a stream with a topic column."""
+    raw = (facts.where(F.col("topic") == topic) if isinstance(facts, DataFrame) else
+           read_topic_stream(spark, f"{facts}/*/topic={topic}", max_files_per_trigger=max_files_per_trigger))
     return raw.select("seq", "ingest_time", F.lit(topic).alias("sink_table"),
                       V.object_map(V.parse(F.col("value"))).alias("data"))
 
@@ -260,50 +313,47 @@ def _stored_facts(spark: SparkSession, like: DataFrame, folder: str, days: list[
     return spark.read.schema(schema).option("basePath", folder).parquet(folder).where(F.col("day").isin(days))
 
 
-def start_order_wide(spark: SparkSession, facts_folder: str, dims_root: str, output: str, checkpoint: str,
+def start_order_wide(spark: SparkSession, facts: str | DataFrame, dims_root: str, output: str | Publish, checkpoint: str,
                      lower_s: int = -O.DEFAULT_BAND_S, upper_s: int = O.DEFAULT_BAND_S, trigger: dict | None = None,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Join order headers and lines however late either arrives, enrich, publish wide rows.
 
     Each micro-batch stores its accepted headers and lines by creation day
-    below ``<output>_facts``.  It joins its headers with all lines stored so
+    below ``<checkpoint>_facts``.  It joins its headers with all lines stored so
     far, and its lines with the headers of earlier batches, reading only the
     days that its own rows can meet.  Rejected ones go to ``<output>_rejects``
     with their reason.  Dimension attributes come from the newest version.
     """
-    facts = _fact_stream(spark, facts_folder, O.HEADER_TOPIC, max_files_per_trigger).unionByName(
-        _fact_stream(spark, facts_folder, O.LINE_TOPIC, max_files_per_trigger))
-    store = DimensionStore(spark, dims_root)
+    both = _fact_stream(spark, facts, O.HEADER_TOPIC, max_files_per_trigger).unionByName(
+        _fact_stream(spark, facts, O.LINE_TOPIC, max_files_per_trigger))
+    store, publish, kept = DimensionStore(spark, dims_root), publisher(output, joint="_"), f"{checkpoint}_facts"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
+        with _computed(batch) as batch:
             parsed = {"header": O.parse_headers(batch), "line": O.parse_lines(batch)}
             rejected = [df.where(F.col("reject").isNotNull()).select(F.lit(kind).alias("kind"), F.col(f"{kind}_seq").alias("seq"), "reject")
                         for kind, df in parsed.items()]
             messages = batch.select("seq", "ingest_time", F.to_json("data").alias("value"))
-            write_batch(rejected[0].union(rejected[1]).join(messages, "seq"), f"{output}_rejects", batch_id)
+            publish(rejected[0].union(rejected[1]).join(messages, "seq"), "rejects", batch_id)
             new = {kind: O.accepted(df).withColumn("day", F.floor(F.col(f"{kind}_sec") / 86_400)) for kind, df in parsed.items()}
             for kind, df in new.items():
-                write_batch(df, f"{output}_facts/{kind}", batch_id, partition_by=["day"])
+                write_batch(df, f"{kept}/{kind}", batch_id, partition_by=["day"])
             # A line lies between lower_s and upper_s after its header, so few days can hold a partner.
             reach = 1 + max(abs(lower_s), abs(upper_s)) // 86_400
             days = new["header"].select("day").union(new["line"].select("day")).distinct()
             near = days.select(F.explode(F.sequence(F.col("day") - reach, F.col("day") + reach)).alias("day")).distinct()
             days = [row["day"] for row in near.collect()]  # at most one value per calendar day
-            headers, lines = (_stored_facts(spark, df, f"{output}_facts/{kind}", days) for kind, df in new.items())
+            headers, lines = (_stored_facts(spark, df, f"{kept}/{kind}", days) for kind, df in new.items())
             this, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
             side = lambda df, which: df.where(which).drop("batch_id", "day")
             pairs = O.interval_join(side(headers, this), side(lines, this | earlier), lower_s, upper_s).unionByName(
                 O.interval_join(side(headers, earlier), side(lines, this), lower_s, upper_s))
-            write_batch(O.enrich_wide(O.wide_rows(pairs), store.state()).select(*O.WIDE_COLUMNS), output, batch_id)
-        finally:
-            batch.unpersist()
+            publish(O.enrich_wide(O.wide_rows(pairs), store.state()).select(*O.WIDE_COLUMNS), "", batch_id)
 
-    return _start(facts, "order_wide", checkpoint, sink, trigger)
+    return _start(both, "order_wide", checkpoint, sink, trigger)
 
 
-def start_order_wide_on_time(spark: SparkSession, facts_folder: str, dims_root: str, output: str, checkpoint: str,
+def start_order_wide_on_time(spark: SparkSession, facts: str | DataFrame, dims_root: str, output: str | Publish, checkpoint: str,
                              lower_s: int = -O.DEFAULT_BAND_S, upper_s: int = O.DEFAULT_BAND_S,
                              delay: str = "3 seconds", trigger: dict | None = None,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -314,18 +364,19 @@ def start_order_wide_on_time(spark: SparkSession, facts_folder: str, dims_root:
     late rows count.
     """
     clock = lambda df, column, name: df.withColumn(name, F.timestamp_seconds(column)).withWatermark(name, delay)
-    headers = clock(O.accepted(O.parse_headers(_fact_stream(spark, facts_folder, O.HEADER_TOPIC, max_files_per_trigger))),
+    headers = clock(O.accepted(O.parse_headers(_fact_stream(spark, facts, O.HEADER_TOPIC, max_files_per_trigger))),
                     "header_sec", "h_time")
-    lines = clock(O.accepted(O.parse_lines(_fact_stream(spark, facts_folder, O.LINE_TOPIC, max_files_per_trigger))),
+    lines = clock(O.accepted(O.parse_lines(_fact_stream(spark, facts, O.LINE_TOPIC, max_files_per_trigger))),
                   "line_sec", "l_time")
     cond = ((lines["line_order_id"] == headers["order_id"])
             & (lines["l_time"] >= headers["h_time"] + F.expr(f"INTERVAL {lower_s} seconds"))
             & (lines["l_time"] <= headers["h_time"] + F.expr(f"INTERVAL {upper_s} seconds")))
     wide = O.wide_rows(headers.join(lines, cond, "inner"))
-    store = DimensionStore(spark, dims_root)
+    store, publish = DimensionStore(spark, dims_root), publisher(output)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(O.enrich_wide(batch, store.state()).select(*O.WIDE_COLUMNS), output, batch_id)
+        with _computed(batch) as batch:
+            publish(O.enrich_wide(batch, store.state()).select(*O.WIDE_COLUMNS), "", batch_id)
 
     return _start(wide, "order_wide_on_time", checkpoint, sink, trigger)
 

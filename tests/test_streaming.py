@@ -32,12 +32,37 @@ def stage_by_seq(df, folder, parts, prefix):
                    folder, f"{prefix}{i:03d}")
 
 
+def forget_last_commit(query, checkpoint):
+    """Make the next start process the query's last micro-batch again."""
+    for name in (f"{query.lastProgress['batchId']}", f".{query.lastProgress['batchId']}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+def file_stream(spark, folder):
+    """A stream that the caller opens, one file per micro-batch."""
+    return (spark.readStream.schema("seq LONG, ingest_time TIMESTAMP, value STRING").option("maxFilesPerTrigger", 1)
+            .parquet(f"{folder}/*"))
+
+
+class Sent(list):
+    """A sink function that remembers (output name, row); a batch sent again replaces what it sent before."""
+
+    def __call__(self, rows, name, batch_id):
+        self[:] = [kept for kept in self if kept[:2] != (batch_id, name)] + [(batch_id, name, row) for row in rows.collect()]
+
+    def named(self, name):
+        return [row for _, at, row in self if at == name]
+
+
 def test_log_split_stream_survives_restart(spark, odd_dir, tmp_path):
     work = str(tmp_path)
     raw = read_table(spark, odd_dir, "base_log")
     cut = raw.approxQuantile("seq", [0.5], 0.0)[0]
     stage_by_seq(raw.where(F.col("seq") <= cut), f"{work}/src", 2, "a")
-    J.run_to_end(J.start_log_split(spark, f"{work}/src/*", f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1))
+    query = J.start_log_split(spark, f"{work}/src/*", f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
+    J.run_to_end(query)
+    forget_last_commit(query, f"{work}/ckpt")
     stage_by_seq(raw.where(F.col("seq") > cut), f"{work}/src", 2, "b")
     J.run_to_end(J.start_log_split(spark, f"{work}/src/*", f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1))
     cols = ["kind", "seq", "display_index", "mid", "ts", "is_new", "page_id"]
@@ -70,6 +95,50 @@ def test_bounce_stream_waits_for_pages_that_arrive_first(spark, tmp_path):
     assert got == [(3, T0 + 70_000), (5, None)]
 
 
+def test_bounces_are_decided_at_their_deadline(spark, tmp_path):
+    work, sent = str(tmp_path), Sent()
+    # Device a falls silent after its entry; a page from 2 s after it arrives only once the bounce is published.
+    topic = _pages_topic(spark, [log("a", T0, page="home"), log("b", T0 + 30_000, page="x", last="y"), log("b", T0 + 31_000, page="x", last="y"),
+                                 log("a", T0 + 2_000, page="cart", last="home")])
+    topic = topic.withColumn("ingest_time", F.timestamp_millis(F.lit(T0) + (F.col("seq") - 1) * 30_000))
+    for i in range(1, 5):
+        write_file(topic.where(F.col("seq") == i), f"{work}/pages", f"p{i:03d}")
+    J.run_to_end(J.start_bounce(spark, file_stream(spark, f"{work}/pages"), sent, f"{work}/ckpt", delay_ms=0, clamp_ms=0))
+    assert [(batch_id, row["seq"]) for batch_id, name, row in sent if not name] == [(2, 1)]
+    assert [(row["seq"], row["next_ts"]) for row in sent.named("withdrawn")] == [(1, T0 + 2_000)]
+
+
+def test_device_day_is_not_published_again_after_its_mark_is_gone(spark, tmp_path):
+    work, day = str(tmp_path), 86_400_000
+    topic = _pages_topic(spark, [log("a", T0, page="home"), log("b", T0 + 5 * day, page="home"), log("b", T0 + 6 * day, page="home"),
+                                 log("a", T0 + 1, page="home"), log("c", T0 + 2, page="home")])
+    topic = topic.withColumn("ingest_time", F.timestamp_millis(F.lit(T0) + (F.col("seq") - 1) * 3 * day))
+    for i in range(1, 6):
+        write_file(topic.where(F.col("seq") == i), f"{work}/pages", f"p{i:03d}")
+    J.run_to_end(J.start_unique_visit(spark, file_stream(spark, f"{work}/pages"), f"{work}/uv", f"{work}/ckpt", retention_ms=0))
+    assert sorted(row["seq"] for row in read_batches(spark, f"{work}/uv").collect()) == [1, 2, 3, 5]
+
+
+def test_captured_changes_are_converted_and_routed(spark, tmp_path):
+    work, sent = str(tmp_path), Sent()
+    captured = lambda op, before, after: json.dumps({"op": op, "before": before, "after": after,
+                                                     "source": {"db": "m", "table": "user_info", "ts_ms": 1_000}})
+    raw = raw_rows(spark, [captured("r", None, {"id": 1, "name": "n"}), "{broken", None, captured("u", {"id": 1}, {"id": 1, "name": "z"}),
+                           captured("d", {"id": 1}, None)])
+    for i in range(1, 6):
+        write_file(raw.where(F.col("seq") == i), f"{work}/src", f"p{i:03d}")
+    _rules(spark, f"{work}/rules", RULES)
+    J.run_to_end(J.start_change_capture(spark, file_stream(spark, f"{work}/src"), f"{work}/capture", f"{work}/ckpt"))
+    assert [row["seq"] for row in read_batches(spark, f"{work}/capture/rejects").collect()] == [2]
+    for _ in range(2):  # the second run processes the last micro-batch again
+        query = J.start_cdc_route(spark, f"{work}/capture/changes/*", lambda: spark.read.parquet(f"{work}/rules/*"), sent,
+                                  f"{work}/ckpt_route", f"{work}/dims")
+        J.run_to_end(query)
+        assert sorted(row["seq"] for row in sent.named("routes")) == [1, 4]
+        assert ("dim_user_info", "1", "name", "z") in {tuple(row) for row in DimensionStore(spark, f"{work}/dims").state().collect()}
+        forget_last_commit(query, f"{work}/ckpt_route")
+
+
 def _rules(spark, folder, rows):
     spark.createDataFrame(rows, RULE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
         f"{folder}/table_process.parquet")
@@ -86,12 +155,9 @@ def test_cdc_route_replayed_batch_changes_nothing(spark, tmp_path):
     query = J.start_cdc_route(spark, f"{work}/src/*", f"{work}/rules", f"{work}/out", f"{work}/ckpt",
                               max_files_per_trigger=1)
     J.run_to_end(query)
-    last = query.lastProgress["batchId"]
     before = sorted(read_batches(spark, f"{work}/out/routes").select("seq", "sink_table").collect())
     state_before = sorted(DimensionStore(spark, f"{work}/out/dims").state().collect())
-    for name in (f"{last}", f".{last}.crc"):
-        if os.path.exists(f"{work}/ckpt/commits/{name}"):
-            os.remove(f"{work}/ckpt/commits/{name}")
+    forget_last_commit(query, f"{work}/ckpt")
     J.run_to_end(J.start_cdc_route(spark, f"{work}/src/*", f"{work}/rules", f"{work}/out", f"{work}/ckpt",
                                    max_files_per_trigger=1))
     assert sorted(read_batches(spark, f"{work}/out/routes").select("seq", "sink_table").collect()) == before
