@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
+LONGEST_MS = 2**63 - 1  # stands for every longer time
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -24,13 +25,14 @@ def _in_calendar(number: Column, per_second: int, key: Column) -> Column:
     return F.when((number >= FIRST_SECOND * per_second) & (number < END_SECOND * per_second), key)
 
 
-def _date_of_days(days: Column) -> Column:
-    return F.date_from_unix_date(days.try_cast("int"))
+def date_of_days(days: Column) -> Column:
+    """The date of a number of days since 1970; null outside years 1 to 9999."""
+    return F.when((days >= FIRST_SECOND // 86_400) & (days < END_SECOND // 86_400), F.date_from_unix_date(days.try_cast("int")))
 
 
 def utc_date_of_millis(ms: Column) -> Column:
     """UTC calendar date (DateType) of epoch milliseconds; null outside years 1 to 9999."""
-    return _in_calendar(ms, 1000, _date_of_days(F.floor(ms / F.lit(MS_PER_DAY))))
+    return date_of_days(F.floor(ms / F.lit(MS_PER_DAY)))
 
 
 def day_key(ms: Column) -> Column:
@@ -60,7 +62,7 @@ def datetime_text_to_seconds(text: Column) -> Column:
 
 def seconds_to_date_text(sec: Column) -> Column:
     """``yyyy-MM-dd`` of epoch seconds in UTC."""
-    return F.date_format(_in_calendar(sec, 1, _date_of_days(F.floor(sec / F.lit(86400)))), "yyyy-MM-dd")
+    return F.date_format(date_of_days(F.floor(sec / F.lit(86400))), "yyyy-MM-dd")
 
 
 def seconds_to_hour_text(sec: Column) -> Column:

@@ -20,6 +20,22 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+# A character that stands for no text, put before numbers that are kept as strings.
+NUMBER_MARK = "\ufdd0"
+# Everything up to the next number outside a string, and that number.  The loops give nothing back, so long texts need no deep stack.
+BEFORE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with each number as a marked string, so that parsing keeps it as it is written."""
+    return F.regexp_replace(text, BEFORE_NUMBER, f'$1"{NUMBER_MARK}$2"')
+
+
+def unquote_numbers(text: Column) -> Column:
+    """Put back what quote_numbers changed, in JSON text or in a single value's text."""
+    return F.regexp_replace(text, f'"?{NUMBER_MARK}([^"]*)"?', "$1")
+
+
 def with_parsed(df: DataFrame, text: str = "value", name: str = "doc") -> DataFrame:
     """``df`` with column ``name`` holding the parsed ``text``, parsed exactly once per row.
 

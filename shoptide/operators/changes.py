@@ -120,11 +120,13 @@ def unrouted_changes(changes: DataFrame, rules: DataFrame, rule_count: int | Non
 def data_as_text(value: Column) -> Column:
     """The message's ``data`` object with every value as text, as written.
 
-    Strings are unquoted, numbers keep their written form (``7.0`` stays
-    ``7.0``), nested values keep their JSON text and JSON null is null.  This
-    is a second, narrower parse used only for rows bound for dimension tables.
+    Strings are unquoted, numbers keep their written form (``12.50`` stays
+    ``12.50``, also inside nested values), nested values are JSON text and JSON
+    null is null.  This is a second, narrower parse used only for rows bound for
+    dimension tables.
     """
-    return F.from_json(value, "struct<data: map<string,string>>").getField("data")
+    data = F.from_json(V.quote_numbers(value), "struct<data: map<string,string>>").getField("data")
+    return F.transform_values(data, lambda _key, text: V.unquote_numbers(text))
 
 
 def with_text_data(routed: DataFrame) -> DataFrame:

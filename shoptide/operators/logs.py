@@ -161,18 +161,22 @@ def _text_variant(text: Column) -> Column:
 def repaired_document(repaired: DataFrame) -> Column:
     """The log's JSON text with ``common.is_new`` set to its repaired value.
 
-    Untouched logs keep their original text; a reset claim rewrites the object
-    so every other field keeps its value and type.
+    Untouched logs keep their original text.  A reset claim is parsed again and
+    written anew, with every other field's value and type and numbers as written.
     """
-    doc_map = V.object_map(_doc())
-    common = V.object_map(V.field(_doc(), "$.common"))
-    new_common = F.to_variant_object(_with_entry(common, "is_new", _text_variant(F.col("is_new"))))
-    rewritten = F.to_json(_with_entry(doc_map, "common", new_common))
+    doc = V.parse(V.quote_numbers(F.col("value")))
+    new_common = F.to_variant_object(_with_entry(V.object_map(V.field(doc, "$.common")), "is_new", _text_variant(F.col("is_new"))))
+    rewritten = V.unquote_numbers(F.to_json(_with_entry(V.object_map(doc), "common", new_common)))
     changed = F.col("claim") & (F.col("is_new") != F.col("is_new_sent"))
     return F.when(changed, rewritten).otherwise(F.col("value"))
 
 
-def display_document(displays: DataFrame) -> Column:
-    """A display element's JSON text with ``page_id`` set from its parent page."""
+def display_documents(pages: DataFrame) -> DataFrame:
+    """seq, display_index, page_id and value of each display element: its JSON text with ``page_id`` set from its page log.
+
+    Numbers stay as written.
+    """
+    shown = V.with_parsed(pages.drop("doc").withColumn("quoted", V.quote_numbers(F.col("value"))), "quoted")
     element = V.object_map(F.col("element"))
-    return F.to_json(_with_entry(element, "page_id", _text_variant(F.col("page_id"))))
+    document = V.unquote_numbers(F.to_json(_with_entry(element, "page_id", _text_variant(F.col("page_id")))))
+    return display_rows(shown).select("seq", "display_index", "page_id", document.alias("value"))

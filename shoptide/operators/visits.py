@@ -50,14 +50,15 @@ def with_next_ts(pages: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFr
 def with_bounce_flag(pages: DataFrame, timeout_ms: int = DEFAULT_BOUNCE_TIMEOUT_MS,
                      bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Add ``next_ts`` and ``is_bounce``: an entry page whose device shows no
-    further page log within ``timeout_ms`` (a gap of exactly the timeout bounces).
+    further page log within ``timeout_ms`` (a gap of exactly the timeout bounces,
+    and so does one beyond what a bigint holds).
 
     The next page is any page log, entry or not; start logs must already be
     excluded from ``pages``.
     """
     rows = with_next_ts(pages, bucket_ms)
     bounce = F.col("is_entry") & (
-        F.col("next_ts").isNull() | ((F.col("next_ts") - F.col("ts")) >= F.lit(timeout_ms)))
+        F.col("next_ts").isNull() | F.coalesce(F.try_subtract("next_ts", "ts") >= F.lit(timeout_ms), F.lit(True)))
     return rows.withColumn("is_bounce", bounce)
 
 

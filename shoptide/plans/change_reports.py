@@ -85,7 +85,7 @@ def replication_lag_hourly(spark: SparkSession, folder: str) -> DataFrame:
     doc = F.col("doc")
     ok = (V.starts_as_object(F.col("value")) & doc.isNotNull() & V.is_text(V.field(doc, "$.table"))
           & F.col("ts").isNotNull())
-    lag = F.unix_millis(F.col("ingest_time")) - F.col("ts") * 1000
+    lag = F.try_subtract(F.unix_millis(F.col("ingest_time")), F.try_multiply("ts", F.lit(1000)))
     return (parsed.where(ok).withColumn("lag", lag)
             .groupBy(T.utc_hour_of_seconds(F.col("ts")).alias("hour_start"), "table")
             .agg(F.count(F.lit(1)).alias("messages"), F.max("lag").alias("max_lag_ms"),

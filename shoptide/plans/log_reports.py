@@ -178,18 +178,21 @@ def new_visitor_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Cohorts by first-claim day and how many come back 1, 3 and 6 days later."""
+    """Cohorts by first-claim day and how many come back 1, 3 and 6 days later.
+
+    Device clocks outside years 1 to 9999 have no date and form no cohort.
+    """
     logs = _logs(spark, folder)
-    day = F.floor(F.col("ts") / F.lit(T.MS_PER_DAY)).cast("int")
-    cohort = L.claim_days(logs).select("mid", F.col("claim_day").cast("int").alias("cday"))
+    day = F.floor(F.col("ts") / F.lit(T.MS_PER_DAY))
+    cohort = L.claim_days(logs).select("mid", F.col("claim_day").alias("cday"))
     active = logs.select("mid", day.alias("aday")).distinct()
     offset = F.col("aday") - F.col("cday")
     returns = (active.join(cohort, "mid")
                .where(offset.isin(1, 3, 6))
                .groupBy("cday").agg(*[F.count(F.when(offset == n, 1)).alias(f"d{n}") for n in (1, 3, 6)]))
-    sizes = cohort.groupBy("cday").agg(F.count(F.lit(1)).alias("cohort"))
+    sizes = cohort.where(T.date_of_days(F.col("cday")).isNotNull()).groupBy("cday").agg(F.count(F.lit(1)).alias("cohort"))
     return (sizes.join(returns, "cday", "left")
-            .select(F.date_from_unix_date("cday").alias("cohort_day"), "cohort",
+            .select(T.date_of_days(F.col("cday")).alias("cohort_day"), "cohort",
                     *[F.coalesce(F.col(f"d{n}"), F.lit(0)).alias(f"d{n}") for n in (1, 3, 6)]))
 
 
@@ -257,9 +260,9 @@ def late_log_rows(spark: SparkSession, folder: str, delay_ms: int = 3000,
                               .rowsBetween(Window.unboundedPreceding, -1))
     marked = (logs.withColumn("inside_max", inside)
               .join(carried, "seq_range", "left")
-              .withColumn("watermark", F.greatest("inside_max", "carried_max") - F.lit(delay_ms)))
+              .withColumn("watermark", F.try_subtract(F.greatest("inside_max", "carried_max"), F.lit(delay_ms))))
     return (marked.where(F.col("ts") < F.col("watermark"))
-            .select("seq", "mid", "ts", "watermark", (F.col("watermark") - F.col("ts")).alias("lateness_ms")))
+            .select("seq", "mid", "ts", "watermark", F.coalesce(F.try_subtract("watermark", "ts"), F.lit(T.LONGEST_MS)).alias("lateness_ms")))
 
 
 def approx_device_count_daily(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

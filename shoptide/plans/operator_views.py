@@ -51,8 +51,7 @@ def log_split_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_explode_displays(spark: SparkSession, folder: str) -> DataFrame:
     """One impression per display element of a page log, its document carrying the parent's page_id."""
-    displays = L.display_rows(L.page_logs(_repaired(spark, folder)))
-    return displays.select("seq", "display_index", "page_id", L.display_document(displays).alias("value"))
+    return L.display_documents(L.page_logs(_repaired(spark, folder)))
 
 
 def entry_page_filter(spark: SparkSession, folder: str) -> DataFrame:

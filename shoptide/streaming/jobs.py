@@ -110,8 +110,7 @@ def start_log_split(spark: SparkSession, source: str | DataFrame, output: str |
             docs = logs.withColumn("value", L.repaired_document(logs))
             publish(docs.where(F.col("is_start")).select("seq", "ingest_time", "value"), "start", batch_id)
             publish(docs.where(~F.col("is_start")).select("seq", "ingest_time", "value"), "page", batch_id)
-            displays = L.display_rows(L.page_logs(logs))
-            publish(displays.select("seq", "display_index", L.display_document(displays).alias("value")), "display", batch_id)
+            publish(L.display_documents(L.page_logs(logs)).drop("page_id"), "display", batch_id)
             publish(L.split_rows(logs), "rows", batch_id)
 
     return _start(both, "log_split", checkpoint, sink, trigger)

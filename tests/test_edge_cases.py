@@ -11,11 +11,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from shoptide.functions import variant as V
 from shoptide.operators import changes as C
 from shoptide.operators import dimensions as D
 from shoptide.operators import logs as L
 from shoptide.operators import orders as O
 from shoptide.operators import visits as VS
+from shoptide.plans import change_reports, log_reports
 from shoptide.plans.access_reports import region_pv_sql
 from shoptide.sources.rules import RuleSetError, validate_rules
 
@@ -309,3 +311,47 @@ def test_a_future_event_time_stays_at_arrival(spark):
     arrival = F.timestamp_millis(F.lit(1_000_000)).alias("ingest_time")
     df = spark.createDataFrame([(5,), (999_000,), (10**12,)], "ts LONG").select("ts", arrival)
     assert [r[0] for r in df.select(_clock(F.col("ts"), 10_000)).collect()] == [990_000, 999_000, 1_000_000]
+
+
+def test_numbers_stay_as_written(spark):
+    # Made-up messages written by hand, since Python would rewrite their numbers.
+    data = r'{"id":7,"name":12.50,"b":{"x":[1e3,-0.0],"y":"a \"1.50\" \\"}}'
+    changes = raw_rows(spark, ['{"table":"user_info","type":"insert","data":%s}' % data,
+                               '{"table":"user_info","type":"update","data":{"id":7,"name":12345678901234567.89}}'])
+    rules = spark.createDataFrame(RULES, RULE_SCHEMA)
+    rows = [r["text_data"] for r in C.with_text_data(C.route_changes(C.valid_changes(changes), rules)).orderBy("seq").collect()]
+    assert rows[0] == {"id": "7", "name": "12.50", "b": r'{"x":[1e3,-0.0],"y":"a \"1.50\" \\"}'}
+    assert rows[1]["name"] == "12345678901234567.89"
+
+    page = '{"common":{"mid":"a","is_new":"1","v":1.10},"page":{"page_id":"p"},"x":[2.0,"3.0",true],"displays":[{"pos":1.0}],"ts":%d}'
+    logs = L.repair_new_visitors(L.valid_logs(raw_rows(spark, [page % T0, page % (T0 + 86_400_000)])))
+    first, second = logs.orderBy("seq").select(L.repaired_document(logs).alias("value")).collect()
+    assert first["value"] == page % T0
+    assert sorted(second["value"]) == sorted((page % (T0 + 86_400_000)).replace('"1"', '"0"')) and '"v":1.10' in second["value"]
+    shown = L.display_documents(L.page_logs(logs)).first()["value"]
+    assert json.loads(shown) == {"pos": 1.0, "page_id": "p"} and '"pos":1.0' in shown
+
+
+def test_long_texts_are_quoted_without_a_deep_stack(spark):
+    text = '{"a":"%s","b":[%s1.50]}' % ("x\\n" * 300_000, "true," * 200_000)
+    rows = spark.createDataFrame([(text,)], "value STRING").select(V.quote_numbers(F.col("value")).alias("q"))
+    row = rows.select(F.length("q").alias("n"), V.unquote_numbers(F.col("q")).alias("back")).first()
+    assert row["n"] == len(text) + 3 and row["back"] == text
+
+
+@pytest.mark.parametrize("report", [
+    "device_retention", "bounce", "late_log_rows", "visitor_stats_window", "unique_visit", "page_sessions", "hourly_active_devices",
+    "daily_bounce_rate", "new_visitor_daily", "conversion_funnel_daily", "device_profile"])
+def test_log_reports_survive_any_time(spark, tmp_path, report):
+    times = [T0, T0 + 5, 2**63 - 1, -2**63, 0, 10**17]
+    raw_rows(spark, [log("a", ts, page="home", is_new="1") for ts in times]).write.parquet(f"{tmp_path}/base_log.parquet")
+    assert getattr(log_reports, report)(spark, str(tmp_path)).collect() is not None
+
+
+@pytest.mark.parametrize("report", ["replication_lag_hourly", "change_counts_hourly", "dim_history"])
+def test_change_reports_survive_any_time(spark, tmp_path, report):
+    spark.createDataFrame(RULES, RULE_SCHEMA).write.parquet(f"{tmp_path}/table_process.parquet")
+    changes = [json.dumps({"table": "user_info", "type": "insert", "ts": ts, "data": {"id": i}})
+               for i, ts in enumerate([1_777_852_800, 2**63 - 1, -2**63, 1_777_852_800 * 10**9])]
+    raw_rows(spark, changes).write.parquet(f"{tmp_path}/base_db.parquet")
+    assert getattr(change_reports, report)(spark, str(tmp_path)).collect() is not None
