@@ -34,8 +34,9 @@ from shoptide.operators import orders as O
 from shoptide.plans.access_reports import region_pv_sql
 from shoptide.sinks.batches import Publish, batch_path, publisher, read_batches, write_batch
 from shoptide.sinks.dimstore import DimensionStore
+from shoptide.sinks.snapshots import Snapshots
 from shoptide.sources.rules import RuleSetError, read_rules, validate_rules
-from shoptide.sources.topics import PAGE_ACCESS_SCHEMA, open_topic, read_topic_stream
+from shoptide.sources.topics import PAGE_ACCESS_SCHEMA, RECORD_SCHEMA, open_topic, read_topic_stream
 from shoptide.streaming import state as S
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -432,26 +433,91 @@ def line_price_lookup(routed: DataFrame, store: DimensionStore) -> DataFrame:
     return D.lookup(probes, F.col("sku_id"), skus, ["price"]).select("line_seq", "sku_id", "found", "price")
 
 
-def start_daily_uv_count(spark: SparkSession, visits_folder: str, output: str, checkpoint: str,
+def start_daily_uv_count(spark: SparkSession, visits: str | DataFrame, output: str, checkpoint: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running unique-visitor counts per day from the unique-visit output.
 
     A streaming aggregation keeps the per-day counts in state, so they survive
-    restarts; each micro-batch rewrites the result table with the current counts.
+    restarts; each micro-batch publishes all current counts as a new version of
+    ``sinks.snapshots.Snapshots(spark, output)``.
     """
-    schema = "mid STRING, day STRING, ts LONG, seq LONG, page_id STRING, is_new STRING"
-    visits = read_topic_stream(spark, visits_folder, spark.createDataFrame([], schema).schema, max_files_per_trigger)
-    counts = visits.groupBy("day").agg(F.count(F.lit(1)).alias("uv"),
-                                       F.count(F.when(F.col("is_new") == "1", 1)).alias("new_uv"))
+    schema = StructType.fromDDL("mid STRING, day STRING, ts LONG, seq LONG, page_id STRING, is_new STRING")
+    counts = open_topic(spark, visits, schema, max_files_per_trigger).groupBy("day").agg(
+        F.count(F.lit(1)).alias("uv"), F.count(F.when(F.col("is_new") == "1", 1)).alias("new_uv"))
+    table = Snapshots(spark, output)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        with _computed(batch) as batch:
+            table.write(batch, batch_id)
 
     writer = (counts.writeStream.queryName("daily_uv_count").outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(sink).trigger(**(trigger or AVAILABLE_NOW)))
     return writer.start()
 
 
+GMV_INPUT = ("header_seq LONG, line_seq LONG, detail_id LONG, province_id LONG, create_date STRING, "
+             "split_total_amount DECIMAL(16,2)")
+IDS_PER_BLOCK = 1_000_000
+
+
+def start_province_gmv(spark: SparkSession, wide_orders: str | DataFrame, output: str, checkpoint: str,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running lines and merchandise value per creation day and province, from the wide-order stream.
+
+    Each detail_id counts once, as its row with the smallest (header_seq,
+    line_seq) says.  When such a row arrives after another one was counted, the
+    counted values are taken back.  Counted rows are kept in blocks of ids below
+    ``<checkpoint>_counted``, and a micro-batch reads only blocks it has ids from.
+    It publishes all totals as a new version of ``Snapshots(spark, output)``.
+    """
+    rows = open_topic(spark, wide_orders, StructType.fromDDL(GMV_INPUT), max_files_per_trigger)
+    totals, counted = Snapshots(spark, output), f"{checkpoint}_counted"
+    row = F.struct("header_seq", "line_seq", "create_date", "province_id", F.col("split_total_amount").alias("amount"))
+    kept = "detail_id LONG, row STRUCT<header_seq: LONG, line_seq: LONG, create_date: STRING, province_id: LONG, amount: DECIMAL(16,2)>"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        best = batch.groupBy("detail_id").agg(F.min(row).alias("row")).withColumn("block", F.expr(f"detail_id div {IDS_PER_BLOCK}"))
+        with _computed(best) as best:
+            blocks = [found["block"] for found in best.select("block").distinct().collect()]  # one value for a million ids
+            earlier = spark.createDataFrame([], f"{kept}, block LONG, batch_id LONG")
+            if batch_id:
+                earlier = spark.read.schema(earlier.schema).option("basePath", counted).parquet(counted)
+            before = (earlier.where(F.col("block").isin(blocks) & (F.col("batch_id") < batch_id))
+                      .groupBy("detail_id").agg(F.min("row").alias("old")))
+            changed = best.join(before, "detail_id", "left").where("old is null or row < old")
+            with _computed(changed) as changed:
+                write_batch(changed.select("detail_id", "row", "block"), counted, batch_id, partition_by=["block"])
+                moves = changed.select(F.inline(F.array(F.struct(F.lit(1).alias("sign"), "row"), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row"))))).where("row is not null")
+                moved = moves.select("row.create_date", "row.province_id", F.col("sign").cast("long").alias("lines"),
+                                     (F.col("sign") * F.coalesce("row.amount", F.lit(0))).cast("decimal(26,2)").alias("gmv"))
+                last = totals.newest(before=batch_id)
+                every = moved if last is None else totals.read(last).unionByName(moved)
+                totals.write(every.groupBy("create_date", "province_id").agg(
+                    F.sum("lines").alias("lines"), F.sum("gmv").cast("decimal(26,2)").alias("gmv")).where("lines > 0"), batch_id)
+
+    return _start(rows, "province_gmv", checkpoint, sink, trigger)
+
+
+# Raw topics ----------------------------------------------------------------------
+
+def start_topic_archive(spark: SparkSession, records: str | DataFrame, output: str, checkpoint: str,
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Archive every record of raw topics once, by topic and UTC day of arrival.
+
+    ``records`` has the columns of ``sources.topics.RECORD_SCHEMA``, as
+    ``read_kafka_records`` gives them.  Keys and values are kept as they are.
+    ``sources.topics.read_archive`` reads them back, and a filter on ``topic`` and
+    ``day`` opens only their folders.
+    """
+    stream = open_topic(spark, records, RECORD_SCHEMA, max_files_per_trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        day = F.date_format(T.utc_date_of_timestamp(F.col("ingest_time")), "yyyyMMdd")
+        write_batch(batch.withColumn("day", day), output, batch_id, partition_by=["topic", "day"])
+
+    return _start(stream, "topic_archive", checkpoint, sink, trigger)
+
+
 def page_topic(repaired_logs: DataFrame) -> DataFrame:
     """The page-log topic (seq, ingest_time, value) from repaired logs, as the log split writes it."""
     logs = repaired_logs.where(~F.col("is_start"))

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("base_log", "base_db", "cdc_capture", "table_process", "page_access")
+TABLES = ("base_log", "base_db", "cdc_capture", "table_process", "page_access", "base_log_position", "base_db_position")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from shoptide.operators import logs as L
 from shoptide.plans import log_reports
+from shoptide.plans.topic_reports import archive_days
 from shoptide.sinks.batches import read_batches
 from shoptide.sinks.dimstore import DimensionStore
+from shoptide.sinks.snapshots import Snapshots
 from shoptide.sources.tables import read_table
+from shoptide.sources.topics import read_archive
 from shoptide.streaming import jobs as J
 
 from .test_edge_cases import RULE_SCHEMA, RULES, T0, change, log, raw_rows
@@ -253,3 +256,49 @@ def test_order_stream_joins_late_lines_and_keeps_rejects(spark, tmp_path):
     assert got == [(1, 2), (4, 3)]
     rejects = [(r["kind"], r["seq"], r["reject"]) for r in read_batches(spark, f"{work}/wide_rejects").collect()]
     assert rejects == [("line", 5, "bad_create_time")]
+
+
+def test_running_value_takes_back_later_copies(spark, tmp_path):
+    work = str(tmp_path)
+    # Made-up wide rows (header_seq, line_seq, detail_id, province_id, create_date, amount), one list per micro-batch.
+    batches = [[(5, 6, 1, 10, "d1", 3.0), (5, 7, 2, 10, "d1", None)],
+               [(2, 3, 1, 20, "d2", 4.5), (8, 9, 2, 30, "d3", 9.0), (8, 10, 3_000_000, None, "d3", 1.25)],
+               [(1, 1, 1, 20, "d2", 5.0)]]
+    schema = "header_seq LONG, line_seq LONG, detail_id LONG, province_id LONG, create_date STRING, split_total_amount DOUBLE"
+    for i, rows in enumerate(batches):
+        cast = spark.createDataFrame(rows, schema).withColumn("split_total_amount", F.col("split_total_amount").cast("decimal(16,2)"))
+        write_file(cast, f"{work}/wide", f"p{i}")
+    for _ in range(2):  # the second run processes the last micro-batch again
+        query = J.start_province_gmv(spark, f"{work}/wide/*", f"{work}/gmv", f"{work}/ckpt", max_files_per_trigger=1)
+        J.run_to_end(query)
+        totals = {(r.create_date, r.province_id): (r.lines, float(r.gmv)) for r in Snapshots(spark, f"{work}/gmv").read().collect()}
+        assert totals == {("d1", 10): (1, 0.0), ("d2", 20): (1, 5.0), ("d3", None): (1, 1.25)}
+        forget_last_commit(query, f"{work}/ckpt")
+
+
+def test_archive_keeps_each_record_once(spark, tmp_path):
+    work = str(tmp_path)
+    record = "topic STRING, topic_partition LONG, topic_offset LONG, ms LONG, msg_key STRING, value STRING"
+    rows = [("t", 0, 4, T0, "k", "é"), ("t", 0, 4, T0, "k", None), ("t", 0, 9, T0 + 1, None, "junk"), ("t", None, None, T0, None, "x"),
+            ("u", 1, 2**62, T0 + 86_400_000, None, ""), ("u", 1, 0, T0 + 86_400_000, None, "")]
+    records = spark.createDataFrame(rows, record).withColumn("ingest_time", F.timestamp_millis("ms")).drop("ms")
+    write_file(records, f"{work}/src", "p0")
+    for _ in range(2):
+        query = J.start_topic_archive(spark, f"{work}/src/*", f"{work}/archive", f"{work}/ckpt")
+        J.run_to_end(query)
+        forget_last_commit(query, f"{work}/ckpt")
+    archive = read_archive(spark, f"{work}/archive")
+    assert archive.count() == 6 and archive.where("value is null").count() == 1
+    assert sorted(map(tuple, archive_days(archive).collect()), key=str) == [
+        ("t", "20260504", 0, 3, 4, 9, 4, 6), ("t", "20260504", None, 1, None, None, None, 1), ("u", "20260505", 1, 2, 0, 2**62, 2**62 - 1, 0)]
+
+
+def test_daily_visitor_counts_are_replaced_whole(spark, tmp_path):
+    work = str(tmp_path)
+    visits = "mid STRING, day STRING, ts LONG, seq LONG, page_id STRING, is_new STRING"
+    for i, rows in enumerate([[("a", "d1", 1, 1, "p", "1")], [("b", "d1", 2, 2, "p", "0"), ("a", "d2", 3, 3, "p", None)]]):
+        write_file(spark.createDataFrame(rows, visits), f"{work}/visits", f"p{i}")
+    J.run_to_end(J.start_daily_uv_count(spark, f"{work}/visits/*", f"{work}/counts", f"{work}/ckpt", max_files_per_trigger=1))
+    table = Snapshots(spark, f"{work}/counts")
+    assert sorted(map(tuple, table.read(0).collect())) == [("d1", 1, 1)]
+    assert sorted(map(tuple, table.read().collect())) == [("d1", 2, 1), ("d2", 1, 0)]
