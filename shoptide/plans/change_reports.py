@@ -15,6 +15,7 @@ from shoptide.functions import timekeys as T
 from shoptide.functions import variant as V
 from shoptide.operators import changes as C
 from shoptide.operators import dimensions as D
+from shoptide.operators import mirror as M
 from shoptide.operators import orders as O
 from shoptide.sources.rules import describe_rules, load_rules, read_rules
 from shoptide.sources.tables import read_table
@@ -123,6 +124,12 @@ def _copies_of(raw: DataFrame, topic: str) -> DataFrame:
 
 # Dimensions ----------------------------------------------------------------------
 
+def table_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of every shop table, rebuilt from all its changes, without deleted rows."""
+    rows = M.row_changes(C.valid_changes(_changes(spark, folder)))
+    return M.as_rows(M.current_cells(rows, M.renewed_rows(rows)))
+
+
 def dim_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Final dimension state: one row per (dim_table, row_key, column) with its text value."""
     return dimension_state(spark, folder)
@@ -197,9 +204,10 @@ def order_wide_rows(spark: SparkSession, folder: str) -> DataFrame:
     return order_wide(spark, folder).select(*O.WIDE_COLUMNS)
 
 
-def _one_per_detail(spark: SparkSession, folder: str) -> DataFrame:
-    wide = order_wide(spark, folder)
-    return O.first_per_key(wide, "detail_id", ["header_seq", "line_seq"])
+def _one_per_detail(routed: DataFrame, *columns: str) -> DataFrame:
+    """Each order line once, with the values of its first pair of header and line."""
+    pairs = O.order_pairs(routed).select("detail_id", "header_seq", "line_seq", *columns)
+    return O.first_per_key(pairs, "detail_id", ["header_seq", "line_seq"])
 
 
 def order_wide_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,17 +233,20 @@ def enrich_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_gmv_province_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, lines and merchandise value per creation day and province."""
-    rows = _one_per_detail(spark, folder)
-    return (rows.groupBy("create_date", "province_id")
-            .agg(F.max("province_name").alias("province_name"), F.count_distinct("order_id").alias("orders"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast("decimal(26,2)").alias("gmv")))
+    routed = routed_changes(spark, folder)
+    rows = _one_per_detail(routed, "order_id", "create_date", "province_id", "split_total_amount")
+    totals = (rows.groupBy("create_date", "province_id")
+              .agg(F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+                   F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast("decimal(26,2)").alias("gmv")))
+    provinces = D.dimension_rows(D.final_state(D.dimension_changes(routed)), "dim_base_province", ["name"])
+    return D.enrich(totals, provinces, F.col("province_id"), {"province_name": "name"}, unique=True).select(
+        "create_date", "province_id", "province_name", "orders", "lines", "gmv")
 
 
 def sku_revenue_top(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The ``top`` products by merchandise value on each order-creation day."""
-    rows = _one_per_detail(spark, folder).where(F.col("sku_id").isNotNull())
-    per_sku = (rows.groupBy("create_date", "sku_id")
+    rows = _one_per_detail(routed_changes(spark, folder), "create_date", "sku_id", "sku_num", "split_total_amount")
+    per_sku = (rows.where(F.col("sku_id").isNotNull()).groupBy("create_date", "sku_id")
                .agg(F.sum("split_total_amount").cast("decimal(26,2)").alias("revenue"),
                     F.sum("sku_num").alias("units")))
     rank = F.row_number().over(Window.partitionBy("create_date")
@@ -246,10 +257,16 @@ def sku_revenue_top(spark: SparkSession, folder: str, top: int = 10) -> DataFram
 
 def category_sales_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Merchandise value and units per creation day, category and trademark."""
-    rows = _one_per_detail(spark, folder)
-    return (rows.groupBy("create_date", "category3_id", "tm_id")
-            .agg(F.count(F.lit(1)).alias("lines"), F.sum("sku_num").alias("units"),
-                 F.sum("split_total_amount").cast("decimal(26,2)").alias("revenue")))
+    routed = routed_changes(spark, folder)
+    rows = _one_per_detail(routed, "create_date", "sku_id", "sku_num", "split_total_amount")
+    per_sku = rows.groupBy("create_date", "sku_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sku_num").alias("units"), F.sum("split_total_amount").alias("revenue"))
+    skus = D.dimension_rows(D.final_state(D.dimension_changes(routed)), "dim_sku_info", ["category3_id", "tm_id"])
+    number = lambda name: lambda dim: dim[name].try_cast("bigint")
+    known = D.enrich(per_sku, skus, F.col("sku_id"), {name: number(name) for name in ("category3_id", "tm_id")}, unique=True)
+    return (known.groupBy("create_date", "category3_id", "tm_id")
+            .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"),
+                 F.sum("revenue").cast("decimal(26,2)").alias("revenue")))
 
 
 def order_amount_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,6 +387,7 @@ REPORTS = (
     "replication_lag_hourly",
     "duplicate_messages",
     "dim_sync",
+    "table_mirror",
     "dim_history",
     "dim_lookup",
     "dim_sku_snapshot",

@@ -390,3 +390,15 @@ LINE_PRICE_ASOF_SQL = _orders("""
     GROUP BY l.line_seq)
 SELECT line_seq, sku_id, line_sec, found, price FROM priced
 """)
+
+# The newest value of each column since a row's last insert or delete.
+TABLE_MIRROR_SQL = _with("""
+, keyed AS (SELECT seq, tbl, op_type, data_keys, j, json_extract_string(j, '$.data.id') AS row_key FROM changes
+            WHERE op_type IN ('insert', 'update', 'delete') AND (json_type(j, '$.data.id') IN ('BIGINT', 'UBIGINT')
+              OR (json_type(j, '$.data.id') = 'VARCHAR' AND json_extract_string(j, '$.data.id') <> ''))),
+  renewed AS (SELECT tbl, row_key, max(seq) AS renewed FROM keyed WHERE op_type <> 'update' GROUP BY ALL),
+  written AS (SELECT seq, tbl, row_key, j, unnest(data_keys) AS col FROM keyed WHERE op_type <> 'delete'),
+  latest AS (SELECT tbl, row_key, col, arg_max_null(json_extract_string(j, '$.data."' || col || '"'), seq) AS val
+             FROM written LEFT JOIN renewed USING (tbl, row_key) WHERE renewed IS NULL OR seq >= renewed GROUP BY ALL)
+SELECT tbl AS source_table, row_key, map(list(col ORDER BY col), list(val ORDER BY col)) AS attrs FROM latest GROUP BY ALL
+""")

@@ -30,6 +30,7 @@ from shoptide.operators import capture as CP
 from shoptide.operators import changes as C
 from shoptide.operators import dimensions as D
 from shoptide.operators import logs as L
+from shoptide.operators import mirror as M
 from shoptide.operators import orders as O
 from shoptide.plans.access_reports import region_pv_sql
 from shoptide.sinks.batches import Publish, batch_path, publisher, read_batches, write_batch
@@ -279,6 +280,25 @@ def start_cdc_route(spark: SparkSession, source: str | DataFrame, rules: str | C
     return _start(raw, "cdc_route", checkpoint, sink, trigger)
 
 
+def start_table_mirror(spark: SparkSession, source: str | DataFrame, output: str, checkpoint: str, buckets: int = 64,
+                       trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep a current copy of every source table from its change topic, deletes included.
+
+    The copy is a ``DimensionStore(spark, output, buckets)``, whose ``rows`` reads one
+    table and whose ``state`` reads all.  Columns that first appear later are
+    added.  Each micro-batch publishes one new version; ``buckets`` should grow
+    with the tables, and stays as it is for an existing copy.
+    """
+    raw = open_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
+    store = DimensionStore(spark, output, buckets)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        with _computed(M.row_changes(C.valid_changes(batch))) as rows, _computed(M.renewed_rows(rows)) as renewed:
+            store.write_cells(M.current_cells(rows, renewed), batch_id, renewed.select("dim_table", "row_key"))
+
+    return _start(raw, "table_mirror", checkpoint, sink, trigger)
+
+
 def start_change_capture(spark: SparkSession, source: str | DataFrame, output: str | Publish, checkpoint: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Convert captured row changes to the change records that ``start_cdc_route`` reads.

@@ -35,6 +35,7 @@ CASES = [
     (R.order_status_latest, S.ORDER_STATUS_LATEST_SQL),
     (R.order_cancel_rate_daily, S.ORDER_CANCEL_RATE_DAILY_SQL),
     (R.line_price_asof, S.LINE_PRICE_ASOF_SQL),
+    (R.table_mirror, S.TABLE_MIRROR_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import functions as F
 
 from shoptide.operators import logs as L
+from shoptide.operators.mirror import as_rows
 from shoptide.plans import log_reports
 from shoptide.plans.topic_reports import archive_days
 from shoptide.sinks.batches import read_batches
@@ -302,3 +303,20 @@ def test_daily_visitor_counts_are_replaced_whole(spark, tmp_path):
     table = Snapshots(spark, f"{work}/counts")
     assert sorted(map(tuple, table.read(0).collect())) == [("d1", 1, 1)]
     assert sorted(map(tuple, table.read().collect())) == [("d1", 2, 1), ("d2", 1, 0)]
+
+
+def test_mirror_stream_drops_deleted_rows(spark, tmp_path):
+    work = str(tmp_path)
+    batches = [[change("a", "insert", {"id": 1, "x": 1, "y": 2}), change("a", "insert", {"id": 2, "x": 1}), change("b", "insert", {"id": 1})],
+               [change("a", "update", {"id": 1, "x": None, "late": "z"}), change("a", "delete", {"id": 2, "x": 1}), change("b", "insert", {"id": "1", "w": 5})],
+               [change("a", "update", {"id": 2, "v": 3}), change("b", "delete", {"id": 1})]]
+    seq = 0
+    for i, values in enumerate(batches):
+        write_file(raw_rows(spark, values).withColumn("seq", F.col("seq") + seq), f"{work}/src", f"p{i}")
+        seq += len(values)
+    for _ in range(2):
+        query = J.start_table_mirror(spark, f"{work}/src/*", f"{work}/mirror", f"{work}/ckpt", max_files_per_trigger=1)
+        J.run_to_end(query)
+        rows = {(r.source_table, r.row_key): r.attrs for r in as_rows(DimensionStore(spark, f"{work}/mirror").state()).collect()}
+        assert rows == {("a", "1"): {"id": "1", "x": None, "y": "2", "late": "z"}, ("a", "2"): {"id": "2", "v": "3"}}
+        forget_last_commit(query, f"{work}/ckpt")
