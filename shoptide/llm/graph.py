@@ -1,4 +1,4 @@
-"""Connected components of an edge table, by alternating large-star and small-star rounds."""
+"""Connect alike items that meet in buckets, with as few comparisons as that takes."""
 
 from __future__ import annotations
 
@@ -7,69 +7,32 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.storage import stored
+from shoptide.operators.components import components
+from shoptide.sinks.stored import stored
 
-SMALL = 32
 # Members of a large bucket that are compared in one step, and those that one task compares with them.
 BLOCK, SHARE = 512, 2048
-
-
-def _lowest(edges: DataFrame) -> DataFrame:
-    """Each node with the lowest of itself and its neighbours; counts before it shuffles, so hubs do no harm."""
-    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-
-
-def _are_stars(pairs: DataFrame) -> bool:
-    """Whether every u has one v, and no v is a u itself."""
-    ends = pairs.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(
-        pairs.select("v", F.lit(0), F.lit(1)))
-    return ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where(
-        "below > 1 or below = 1 and above = 1").isEmpty()
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """Label every node of an edge with the smallest node it can reach.
-
-    edges has columns a and b; loops, nulls and repeated edges are ignored.
-    Returns node and component for every node other than its component's
-    smallest.  Each round is a few joins and sums over the edges, and the
-    number of rounds grows with the logarithm of a component's width.
-    """
-    u, v = F.greatest("a", "b"), F.least("a", "b")
-    pairs = stored(edges.where("a <> b").select(u.alias("u"), v.alias("v")).distinct())
-    while not _are_stars(pairs):
-        both = pairs.union(pairs.select("v", "u"))
-        large = both.join(_lowest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        low = _lowest(large)
-        small = large.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).where("u <> v")
-        pairs = stored(small.union(low.select("u", "low")).distinct())
-    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
+STAR_ROUNDS = 2
 
 
 def _hub() -> Column:
     return F.struct(F.col("id").alias("hub"), F.col("group").alias("hub_group"), F.col("sketch").alias("hub_sketch"))
 
 
-def _alike(members: DataFrame, near: Callable[[Column, Column], Column], once: Column | None = None) -> DataFrame:
-    """Pairs of each row of members with those of its hubs that are in another group and near; where once holds, only with later ids."""
-    def wanted(hub: Column) -> Column:
-        apart = hub["hub_group"] != F.col("group")
-        if once is not None:
-            apart = apart & (~once | (F.col("id") < hub["hub"]))
-        return apart & near(F.col("sketch"), hub["hub_sketch"])
+def _pair() -> list[Column]:
+    return [F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"),
+            F.least("group", "hub_group").alias("low"), F.greatest("group", "hub_group").alias("high")]
 
-    return members.select("id", "group", F.inline(F.filter("hubs", wanted))).select(
-        F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"),
-        F.least("group", "hub_group").alias("low"), F.greatest("group", "hub_group").alias("high"))
 
+def _stars(members: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pair each id with one hub: of the hubs of its buckets that are near, the one that shares most with others.
 
-def _with_few(members: DataFrame, near: Callable[[Column, Column], Column], turn: int) -> DataFrame:
-    """Compare each member of a bucket with up to four: those that share most with others, and two picked by hashes."""
-    by = F.xxhash64(F.lit(turn), "id")
-    picks = [F.max(F.struct("reach", by.alias("h"), _hub().alias("hub"))), F.min(F.struct(by.alias("h"), _hub().alias("hub"))),
-             F.max(F.struct(by.alias("h"), _hub().alias("hub")))]
-    hubs = members.groupBy("bucket").agg(F.array_distinct(F.array(*[pick["hub"] for pick in picks])).alias("hubs"))
-    return _alike(members.join(hubs, "bucket"), near)
+    That is at most one pair for each id, however large the buckets are.
+    """
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", F.xxhash64("id").alias("h"), _hub().alias("hub"))).alias("top"))
+    met = members.join(hubs, "bucket").where((F.col("top.hub.hub_group") != F.col("group")) & near(F.col("sketch"), F.col("top.hub.hub_sketch")))
+    best = met.groupBy("id").agg(F.max(F.struct("top.reach", "top.h", "top.hub.hub", "top.hub.hub_group", "group")).alias("best"))
+    return best.select("id", "best.*").select(*_pair())
 
 
 def _with_all(members: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
@@ -78,14 +41,18 @@ def _with_all(members: DataFrame, near: Callable[[Column, Column], Column]) -> D
     Of two such members, one at least is outside the group of any third one, so
     only those outside are dealt into blocks, and every member meets each block.
     """
-    main = members.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("id").alias("h"), "group"))["group"].alias("main"), F.min("group").alias("low"), F.max("group").alias("high"))
-    members = stored(members.join(main.where("low <> high").select("bucket", "main"), "bucket"))
+    main = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id").alias("h"), "group"))["group"].alias("main"), F.count("*").alias("n"))
+    members = stored(members.join(main, "bucket"))
     shares = F.ceil(F.col("n") / SHARE)
     blocks = (members.where("group <> main").groupBy("bucket", "n", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("block"))
               .agg(F.collect_list(_hub()).alias("hubs")).select("bucket", "hubs", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("share")))
     dealt = members.withColumn("share", F.pmod(F.xxhash64(F.lit(1), "id"), shares))
-    return _alike(dealt.join(blocks, ["bucket", "share"]), near, F.col("group") != F.col("main"))
+
+    def wanted(hub: Column) -> Column:
+        once = (F.col("group") == F.col("main")) | (F.col("id") < hub["hub"])  # two members outside the main group meet twice
+        return (hub["hub_group"] != F.col("group")) & once & near(F.col("sketch"), hub["hub_sketch"])
+
+    return dealt.join(blocks, ["bucket", "share"]).select("id", "group", F.inline(F.filter("hubs", wanted))).select(*_pair()).distinct()
 
 
 def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -93,35 +60,28 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
 
     members has columns bucket, id and sketch.  near tells from two sketches
     whether a pair can be alike, and confirm returns those of the pairs (a, b)
-    left that are.  In a bucket of up to SMALL members all are compared at
-    once.  Those of a larger one are first compared with a few, twice, which
-    connects most copies of one original; then all that are still in different
-    groups are compared with each other, so no link is missed.  Returns node and
+    that are.  In the first rounds each id is compared with one hub, which
+    connects most copies of one original.  Buckets whose members are all in one
+    group then need no more work.  In those left, all members of different groups
+    are compared with each other, so no link is missed.  Returns node and
     component as components() does.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(sizes, "bucket"))
-    small = members.where(F.col("n") <= SMALL).withColumn("group", F.col("id"))
-    large = members.where(F.col("n") > SMALL)
-    large = stored(large.join(large.groupBy("id").agg(F.sum("n").alias("reach")), "id"))
+    left = stored(members.join(sizes, "bucket"))
+    left = left.drop("n").join(left.groupBy("id").agg(F.sum("n").alias("reach")), "id").withColumn("group", F.col("id"))
     groups = None
-    for turn in range(3):
-        labelled = large.withColumn("group", F.col("id"))
-        if groups is not None:
-            labelled = (large.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                        .withColumn("group", F.coalesce("component", "id")).drop("component"))
-        pairs = _with_few(labelled, near, turn) if turn < 2 else _with_all(labelled, near)
-        if turn == 0:
-            hubs = small.groupBy("bucket").agg(F.collect_list(_hub()).alias("hubs"))
-            pairs = pairs.union(_alike(small.join(hubs, "bucket"), near, F.lit(True)))
-        pairs = stored(pairs.distinct())
+    for turn in range(STAR_ROUNDS + 1):
+        left = stored(left)
+        pairs = stored(_stars(left, near) if turn < STAR_ROUNDS else _with_all(left, near))
         links = confirm(pairs.select("a", "b")).select("a", "b").join(pairs, ["a", "b"])
         # Groups found before are single nodes now, so each round's graph is smaller than the last one's.
         merged = components(links.select(F.col("low").alias("a"), F.col("high").alias("b")))
+        moved = stored(merged.select(F.col("node").alias("group"), F.col("component").alias("lower")))
         if groups is not None:
-            moved = merged.select(F.col("node").alias("component"), F.col("component").alias("lower"))
-            merged = groups.join(moved, "component", "left").select("node", F.coalesce("lower", "component").alias("component")).union(merged)
+            earlier = groups.join(moved.withColumnRenamed("group", "component"), "component", "left")
+            merged = earlier.select("node", F.coalesce("lower", "component").alias("component")).union(moved.toDF("node", "component"))
         groups = stored(merged)
-        if large.isEmpty():
-            break
+        left = left.join(moved, "group", "left").withColumn("group", F.coalesce("lower", "group")).drop("lower")
+        apart = left.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("bucket")
+        left = left.join(apart, "bucket", "left_semi")
     return groups

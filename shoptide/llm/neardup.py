@@ -3,7 +3,7 @@
 Each text's word shingles are hashed once and dealt into bins by their first
 bits; the smallest hash of each bin makes the sketch, and an empty bin borrows
 from one that isn't (optimal densification).  Texts that agree in a band of
-bins meet in a bucket, where all are compared with a few hubs.  Links are
+bins meet in a bucket, where each is first compared with one hub.  Links are
 confirmed on the full shingle sets.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.graph import linked_groups
-from shoptide.llm.storage import stored
+from shoptide.sinks.stored import stored
 from shoptide.llm.words import hash_words, mixed, shingle_hashes
 
 ROWS = 1024
@@ -126,10 +126,12 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
 
     def near(a: Column, b: Column) -> Column:
         apart = sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(BINS // 64)), F.lit(0))
-        # Half of the bins that differ differ in their bit.  Pairs this far apart are not alike but once in millions.
+        # Half of the bins that differ differ in their bit.  Small sets fill few bins and the rest are copies, so chance moves
+        # their bits together; the limit is eight deviations away, and beyond all bits for the smallest sets.
         expected = BINS * (1 - similarity) / 2
-        return ((F.least(a["n_shingles"], b["n_shingles"]) >= similarity * F.greatest(a["n_shingles"], b["n_shingles"]))
-                & (apart <= expected + 5 * expected ** 0.5))
+        least = F.least(a["n_shingles"], b["n_shingles"])
+        filled = 1 - F.exp(-least / BINS)
+        return (least >= similarity * F.greatest(a["n_shingles"], b["n_shingles"]) - 1e-9) & (apart <= expected + 8 * F.sqrt(expected / filled))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()

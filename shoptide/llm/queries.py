@@ -18,7 +18,7 @@ from shoptide.llm.periods import collapse_runs
 from shoptide.llm.personal import find_personal_data
 from shoptide.llm.prediction import score, train
 from shoptide.llm.quality import judge_texts, train_line_model
-from shoptide.llm.storage import shared_folder, stored
+from shoptide.sinks.stored import shared_folder, stored
 from shoptide.llm.toxicity import score_toxicity, train_toxicity
 from shoptide.llm.warc import find_captures, payload_digests, read_records, write_archive, write_index
 from shoptide.sources.tables import read_table
