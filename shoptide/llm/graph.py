@@ -12,7 +12,7 @@ from shoptide.sinks.stored import stored
 
 # Members of a large bucket that are compared in one step, and those that one task compares with them.
 BLOCK, SHARE = 512, 2048
-STAR_ROUNDS = 2
+STAR_ROUNDS = 4
 
 
 def _hub() -> Column:
@@ -24,12 +24,14 @@ def _pair() -> list[Column]:
             F.least("group", "hub_group").alias("low"), F.greatest("group", "hub_group").alias("high")]
 
 
-def _stars(members: DataFrame, near: Callable[[Column, Column], Column]) -> DataFrame:
-    """Pair each id with one hub: of the hubs of its buckets that are near, the one that shares most with others.
+def _stars(members: DataFrame, near: Callable[[Column, Column], Column], turn: int) -> DataFrame:
+    """Pair each id with one hub of its buckets that is near: at most one pair for each id, however large the buckets are.
 
-    That is at most one pair for each id, however large the buckets are.
+    The first hubs are those that share most buckets with others, later ones are picked by hashes.
     """
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", F.xxhash64("id").alias("h"), _hub().alias("hub"))).alias("top"))
+    reach = F.col("reach") if turn == 0 else F.lit(turn).cast("long")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct(
+        reach.alias("reach"), F.xxhash64(F.lit(turn), "id").alias("h"), _hub().alias("hub"))).alias("top"))
     met = members.join(hubs, "bucket").where((F.col("top.hub.hub_group") != F.col("group")) & near(F.col("sketch"), F.col("top.hub.hub_sketch")))
     best = met.groupBy("id").agg(F.max(F.struct("top.reach", "top.h", "top.hub.hub", "top.hub.hub_group", "group")).alias("best"))
     return best.select("id", "best.*").select(*_pair())
@@ -55,10 +57,12 @@ def _with_all(members: DataFrame, near: Callable[[Column, Column], Column]) -> D
     return dealt.join(blocks, ["bucket", "share"]).select("id", "group", F.inline(F.filter("hubs", wanted))).select(*_pair()).distinct()
 
 
-def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame],
+                  sketches: DataFrame | None = None) -> DataFrame:
     """Connect ids that share a bucket and are confirmed to be alike.
 
-    members has columns bucket, id and sketch.  near tells from two sketches
+    members has columns bucket and id, and sketch unless sketches (id, sketch)
+    holds it, which keeps it out of buckets with one member.  near tells from two sketches
     whether a pair can be alike, and confirm returns those of the pairs (a, b)
     that are.  In the first rounds each id is compared with one hub, which
     connects most copies of one original.  Buckets whose members are all in one
@@ -66,13 +70,15 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     are compared with each other, so no link is missed.  Returns node and
     component as components() does.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    left = stored(members.join(sizes, "bucket"))
+    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low <> high")
+    left = stored(members.join(shared.select("bucket", "n"), "bucket").distinct())
+    if sketches is not None:
+        left = stored(left.join(sketches, "id"))
     left = left.drop("n").join(left.groupBy("id").agg(F.sum("n").alias("reach")), "id").withColumn("group", F.col("id"))
     groups = None
     for turn in range(STAR_ROUNDS + 1):
         left = stored(left)
-        pairs = stored(_stars(left, near) if turn < STAR_ROUNDS else _with_all(left, near))
+        pairs = stored(_stars(left, near, turn) if turn < STAR_ROUNDS else _with_all(left, near))
         links = confirm(pairs.select("a", "b")).select("a", "b").join(pairs, ["a", "b"])
         # Groups found before are single nodes now, so each round's graph is smaller than the last one's.
         merged = components(links.select(F.col("low").alias("a"), F.col("high").alias("b")))

@@ -1,4 +1,4 @@
-"""Line deduplication that also finds slightly changed lines, with Spark's own functions only.
+"""Line deduplication that also finds slightly changed lines.
 
 Lines are normalised, and equal ones become one.  If few words of a line are
 edited, some run of three words stays as it was.  So each distinct line is put
@@ -10,12 +10,18 @@ group only the first occurrence stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm.graph import linked_groups
+from shoptide.llm.words import hash_words, mixed, shingle_hashes
 from shoptide.sinks.stored import stored
 
+ROWS = 4096
 # Lines of up to RUNS + 2 words have all their runs compared.
 RUNS = 16
 # Lines of up to so many words also meet by single words, and pairs of letters stand in for words in their bitmaps.
@@ -36,43 +42,79 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    """The words of a normalised line; in scripts without spaces each character is one."""
+    """A normalised line with one space between words; in scripts without spaces each character is one."""
     # Their characters take three bytes, so few other lines are searched for them.
-    apart = F.when(F.octet_length(line) > 2 * F.char_length(line), F.trim(F.regexp_replace(line, UNSPACED, " $0 "))).otherwise(line)
-    return F.split(apart, " +")
-
-
-def _bitmap(column: str, half: int) -> Column:
-    """One of two halves of a set of 128 bits, in which each hash of a column sets one."""
-    none = F.lit(0).cast("long")
-    mine = lambda h: F.shiftright(h, 6).bitwiseAND(F.lit(1)) == half
-    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
-    return F.aggregate(column, none, lambda found, h: found.bitwiseOR(F.when(mine(h), bit(h)).otherwise(none)))
+    return F.when(F.octet_length(line) > 2 * F.char_length(line), F.trim(F.regexp_replace(line, UNSPACED, " $0 "))).otherwise(line)
+
+
+def _bits(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Two halves of a set of 128 bits for each group of hashes, in which each hash sets one; empty groups have none."""
+    halves = []
+    for half in (0, 1):
+        bits = np.where((hashes >> np.uint64(6)) & np.uint64(1) == half, np.uint64(1) << (hashes & np.uint64(63)), np.uint64(0))
+        found = np.zeros(len(counts), dtype=np.uint64)
+        if len(bits):
+            found[counts > 0] = np.bitwise_or.reduceat(bits, starts[counts > 0])
+        halves.append(found.view(np.int64))
+    return halves
+
+
+def _letter_pairs(lines: pa.Array, wanted: np.ndarray) -> list[np.ndarray]:
+    """Bitmaps of the pairs of neighbouring letters of the wanted lines."""
+    texts = lines.filter(pa.array(wanted)).to_pylist()
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+    pairs = mixed(letters * np.uint64(0x9E3779B97F4A7C15) + np.append(letters[1:], np.uint64(0)))
+    inside = np.ones(len(pairs), dtype=bool)
+    inside[ends[ends > 0] - 1] = False
+    counts = np.zeros(len(lines), dtype=np.int64)
+    counts[wanted] = np.diff(np.concatenate([[0], ends])) - 1
+    return _bits(pairs[inside], np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
+
+
+def _sketches(lines: DataFrame, least_words: int) -> DataFrame:
+    """line_id, keys (the buckets it belongs to) and sketch of each line of least_words words or more."""
+    fields = ["n", "chars", "words0", "words1", "letters0", "letters1"]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(first, ROWS)
+                words = hash_words(rows["words"])
+                n = np.diff(words.bounds)
+                line = np.repeat(np.arange(len(n)), n)
+                runs = shingle_hashes(words.hashes, 3)
+                whole = line[:len(runs)] == line[2:] if len(runs) else np.empty(0, dtype=bool)
+                keys, at = runs[whole], line[:len(runs)][whole]
+                order = np.lexsort([keys, at])
+                keys, at = keys[order], at[order]
+                new = np.ones(len(keys), dtype=bool)
+                new[1:] = (keys[1:] != keys[:-1]) | (at[1:] != at[:-1])
+                keys, at = keys[new], at[new]
+                picked = np.arange(len(at)) - np.searchsorted(at, at) < RUNS
+                short = n <= SHORT
+                single = short[line]
+                keys, at = np.concatenate([keys[picked], words.hashes[single]]), np.concatenate([at[picked], line[single]])
+                order = np.argsort(at, kind="stable")
+                keys, at = keys[order], at[order]
+                columns = [n, rows["chars"], *_bits(words.hashes, words.bounds[:-1], n), *_letter_pairs(rows["line"], short)]
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, np.arange(len(n) + 1)), pa.int32()), pa.array(keys.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([rows["line_id"], lists, *(pa.array(column, pa.int64()) if isinstance(column, np.ndarray) else column for column in columns)],
+                                                 names=["line_id", "keys", *fields]).filter(pa.array(n >= least_words))
+
+    words = _words(F.translate("line", DIGITS + SIGNS, "0" * len(DIGITS)))
+    found = lines.select("line_id", "line", words.alias("words"), F.char_length("line").cast("long").alias("chars")).mapInArrow(
+        sketch, "line_id long, keys array<long>, " + ", ".join(f"{name} long" for name in fields))
+    return found.select("line_id", "keys", F.struct(*fields).alias("sketch"))
 
 
 def _apart(a: Column, b: Column, name: str) -> Column:
     return sum((F.bit_count(a[f"{name}{half}"].bitwiseXOR(b[f"{name}{half}"])) for half in (0, 1)), F.lit(0))
 
 
-def _buckets(lines: DataFrame, least_words: int) -> DataFrame:
-    """bucket, id and sketch (words, characters and bitmaps) for each distinct line (line_id, line) of least_words words or more."""
-    words = F.transform(_words(F.translate("line", DIGITS + SIGNS, "0" * len(DIGITS))), lambda word: F.xxhash64(word))
-    hashed = lines.select("line_id", "line", words.alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= least_words)
-    letters = F.split("line", "")
-    pairs = F.zip_with(letters, F.slice(letters, 2, F.char_length("line")), lambda a, b: F.xxhash64(a, b))
-    hashed = hashed.withColumn("letters", F.when(F.col("n") <= SHORT, pairs).otherwise(F.array().cast("array<long>")))
-    runs = F.zip_with(F.zip_with("words", F.slice("words", 2, F.col("n")), lambda a, b: F.xxhash64(a, b)), F.slice("words", 3, F.col("n")),
-                      lambda ab, c: F.when(c.isNotNull(), F.xxhash64(ab, c)))
-    picked = F.slice(F.sort_array(F.array_distinct(F.array_compact(runs))), 1, RUNS)
-    keys = F.when(F.col("n") <= SHORT, F.array_union(picked, "words")).otherwise(picked)
-    sketch = F.struct("n", F.char_length("line").alias("chars"), *[_bitmap(name, half).alias(f"{name}{half}") for name in ("words", "letters") for half in (0, 1)])
-    return hashed.select(F.col("line_id").alias("id"), sketch.alias("sketch"), keys.alias("keys")).select(
-        "id", "sketch", F.explode("keys").alias("bucket"))
-
-
 def _letters(line: Column) -> Column:
     """A text with one character for each word of line, below the surrogates; different words rarely share one."""
-    codes = F.transform(_words(line), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD7FF)) + 1), 4, "0"))
+    codes = F.transform(F.split(_words(line), " +"), lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0xD7FF)) + 1), 4, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
@@ -94,8 +136,8 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
     need an edit, or of its characters if both have up to LONG words.  The occurrence that stays is the first by doc_id and place.
     """
     lines = _lines(docs)
-    distinct = stored(lines.groupBy("line_id").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"), F.min("line").alias("line")))
+    distinct = stored(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")))
+    sketched = stored(_sketches(lines, least_words))
 
     def near(a: Column, b: Column) -> Column:
         most = lambda unit: (1 - similarity) * F.greatest(a[unit], b[unit]) + 1e-9
@@ -106,13 +148,16 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
 
     def confirm(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        short = F.when(F.size(_words(F.col("line"))) <= LONG, F.col("line"))
-        texts = stored(distinct.join(wanted, "line_id").select("line_id", _letters(F.col("line")).alias("words"), short.alias("line")))
+        short = F.when(F.size(F.split(_words(F.col("line")), " +")) <= LONG, F.col("line"))
+        texts = lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line"))
+        texts = stored(texts.select("line_id", _letters(F.col("line")).alias("words"), short.alias("line")))
         one = lambda name: texts.select(F.col("line_id").alias(name), F.col("words").alias(f"words_{name}"), F.col("line").alias(f"line_{name}"))
         return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within("words", 1 - similarity) | _edits_within("line", 1 - similarity))
 
-    groups = linked_groups(stored(_buckets(distinct, least_words)), near, confirm).select(F.col("node").alias("line_id"), "component")
-    labelled = distinct.drop("line").join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+    members = sketched.select(F.col("line_id").alias("id"), F.explode("keys").alias("bucket"))
+    sketches = sketched.select(F.col("line_id").alias("id"), "sketch").dropDuplicates(["id"])
+    groups = linked_groups(members, near, confirm, sketches).select(F.col("node").alias("line_id"), "component")
+    labelled = distinct.join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     kept = labelled.groupBy("component").agg(F.min("first").alias("stays"), F.sum("n").alias("total")).where("total > 1")
     stays = labelled.join(kept, "component").select("line_id", "stays")
     return (lines.select("line_id", "doc_id", "place").join(stays, "line_id")

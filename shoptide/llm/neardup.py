@@ -113,7 +113,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
     firsts = (known.where("n_shingles > 0").groupBy("print", "n_shingles")
               .agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("bits").alias("bits")))
     firsts = stored(firsts)
-    members = firsts.select("id", F.struct("n_shingles", "bits").alias("sketch"), F.explode("bands").alias("bucket"))
+    members = firsts.select("id", F.explode("bands").alias("bucket"))
+    sketches_of = firsts.select("id", F.struct("n_shingles", "bits").alias("sketch"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +142,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.
         return pairs.join(one("a"), "a").join(one("b"), "b").where(
             common >= F.lit(similarity) * (F.size("set_a") + F.size("set_b") - common) - 1e-9)
 
-    groups = linked_groups(members, near, confirm)
+    groups = linked_groups(members, near, confirm, sketches_of)
     first = firsts.select("print", "n_shingles", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "print", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return known.drop("bands", "bits").join(first, ["print", "n_shingles"], "left").groupBy("doc_id").agg(
