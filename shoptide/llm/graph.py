@@ -57,12 +57,19 @@ def _with_all(members: DataFrame, near: Callable[[Column, Column], Column]) -> D
     return dealt.join(blocks, ["bucket", "share"]).select("id", "group", F.inline(F.filter("hubs", wanted))).select(*_pair()).distinct()
 
 
+def meeting(members: DataFrame) -> DataFrame:
+    """The rows of members whose bucket holds another id too, once each, with the bucket's number of rows n."""
+    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low <> high")
+    return stored(members.join(shared.select("bucket", "n"), "bucket").distinct())
+
+
 def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame],
                   sketches: DataFrame | None = None) -> DataFrame:
     """Connect ids that share a bucket and are confirmed to be alike.
 
     members has columns bucket and id, and sketch unless sketches (id, sketch)
-    holds it, which keeps it out of buckets with one member.  near tells from two sketches
+    holds it, which keeps it out of buckets with one member.  What meeting()
+    returns is taken as it is.  near tells from two sketches
     whether a pair can be alike, and confirm returns those of the pairs (a, b)
     that are.  In the first rounds each id is compared with one hub, which
     connects most copies of one original.  Buckets whose members are all in one
@@ -70,8 +77,7 @@ def linked_groups(members: DataFrame, near: Callable[[Column, Column], Column],
     are compared with each other, so no link is missed.  Returns node and
     component as components() does.
     """
-    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n")).where("low <> high")
-    left = stored(members.join(shared.select("bucket", "n"), "bucket").distinct())
+    left = members if "n" in members.columns else meeting(members)
     if sketches is not None:
         left = stored(left.join(sketches, "id"))
     left = left.drop("n").join(left.groupBy("id").agg(F.sum("n").alias("reach")), "id").withColumn("group", F.col("id"))

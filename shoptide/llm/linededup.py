@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.graph import linked_groups
+from shoptide.llm.graph import linked_groups, meeting
 from shoptide.llm.words import hash_words, mixed, shingle_hashes
 from shoptide.sinks.stored import stored
 
@@ -146,15 +146,16 @@ def repeated_lines(docs: DataFrame, least_words: int = 5, similarity: float = 0.
         by_letters = (F.greatest(a["n"], b["n"]) <= SHORT) & (F.abs(a["chars"] - b["chars"]) <= most("chars")) & (_apart(a, b, "letters") <= 4 * most("chars"))
         return by_words | by_letters
 
+    members = meeting(sketched.select(F.col("line_id").alias("id"), F.explode("keys").alias("bucket")))
+    # Only lines that meet another one are read again, once for all comparisons.
+    met = lines.join(members.select(F.col("id").alias("line_id")).distinct(), "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line"))
+    short = F.when(F.size(F.split(_words(F.col("line")), " +")) <= LONG, F.col("line"))
+    texts = stored(met.select("line_id", _letters(F.col("line")).alias("words"), short.alias("line")))
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        short = F.when(F.size(F.split(_words(F.col("line")), " +")) <= LONG, F.col("line"))
-        texts = lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.min("line").alias("line"))
-        texts = stored(texts.select("line_id", _letters(F.col("line")).alias("words"), short.alias("line")))
         one = lambda name: texts.select(F.col("line_id").alias(name), F.col("words").alias(f"words_{name}"), F.col("line").alias(f"line_{name}"))
         return pairs.join(one("a"), "a").join(one("b"), "b").where(_edits_within("words", 1 - similarity) | _edits_within("line", 1 - similarity))
 
-    members = sketched.select(F.col("line_id").alias("id"), F.explode("keys").alias("bucket"))
     sketches = sketched.select(F.col("line_id").alias("id"), "sketch").dropDuplicates(["id"])
     groups = linked_groups(members, near, confirm, sketches).select(F.col("node").alias("line_id"), "component")
     labelled = distinct.join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))

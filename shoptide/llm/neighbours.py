@@ -46,8 +46,11 @@ def _nearest(edges: DataFrame, k: int) -> DataFrame:
 
 
 def _cells(nodes: DataFrame, count: int, trees: int, cell: int, seed: int) -> DataFrame:
-    """Deal each node into one cell per tree by the sides of hyperplanes it lies on; large cells are split at random."""
-    bits = max(1, int(np.ceil(np.log2(max(2, count / cell)))))
+    """Deal each node into one cell per tree by the sides of hyperplanes it lies on; large cells are split at random.
+
+    Nodes that fit one cell are not divided.
+    """
+    bits = int(np.ceil(np.log2(max(1, count / cell))))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -103,7 +103,7 @@ def write_archive(pages: DataFrame, root: str, least_payload: int = 0) -> DataFr
              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     # Only repeated payloads need the join's result, but each page needs to learn whether it is one.
     marked = known.join(first, "sha", "left").select(
-        "page_id", "url", "payload", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        "page_id", "url", "payload", F.when(F.col("first") != F.col("page_id"), F.col("first")).cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, folder = _opened(root)
@@ -113,7 +113,7 @@ def write_archive(pages: DataFrame, root: str, least_payload: int = 0) -> DataFr
             rows = []
             for page_id, url, body, refers_to in batch.itertuples(index=False):
                 out = out or files.open_output_stream(f"{folder}/{name}", compression=None)
-                member = _record(page_id, url, payload_digest(body), body, None if pd.isna(refers_to) else int(refers_to))
+                member = _record(page_id, url, payload_digest(body), body, int(refers_to) if refers_to else None)
                 out.write(member)
                 rows.append((url_key(url), page_id, name, at, len(member)))
                 at += len(member)
@@ -216,11 +216,13 @@ def read_records(captures: DataFrame, root: str) -> DataFrame:
                             archive.close()
                         name, archive = row.file, files.open_input_file(f"{folder}/{row.file}")
                     headers, payload = parse_record(archive.read_at(row.length, row.start))
-                    rows.append((_page(headers["WARC-Record-ID"]), headers["WARC-Type"], _page(headers.get("WARC-Refers-To")),
+                    refers_to = _page(headers.get("WARC-Refers-To"))
+                    # as text, since pandas would round large ids in a column with gaps
+                    rows.append((_page(headers["WARC-Record-ID"]), headers["WARC-Type"], None if refers_to is None else str(refers_to),
                                  headers["WARC-Payload-Digest"].removeprefix("sha1:"), payload))
-                yield pd.DataFrame(rows, columns=["page_id", "record_type", "refers_to", "digest", "payload"]).astype({"refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=["page_id", "record_type", "refers_to", "digest", "payload"])
         if archive:
             archive.close()
 
     return captures.repartitionByRange("file", "start").sortWithinPartitions("file", "start").mapInPandas(
-        read, "page_id long, record_type string, refers_to long, digest string, payload binary")
+        read, "page_id long, record_type string, refers_to string, digest string, payload binary").withColumn("refers_to", F.col("refers_to").cast("long"))
