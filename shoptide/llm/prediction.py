@@ -1,12 +1,14 @@
 """Language-model scores of texts: prediction by partial matching over bytes, and a word-frequency baseline.
 
 The byte model is a trie of the bytes before each byte: five of them, then
-three, two, one and none.  A byte that was never seen after its context escapes
-to the shorter one, where the bytes that the longer context has seen are
-excluded.  Contexts of five bytes hold the NODES most frequent continuations of
-the corpus; shorter ones tell bytes apart in CLASSES classes only.  So the trie
-has a fixed largest size however much text it learns from.  A text is coded in
-lower case, as its words with one space between them and an end.
+four, and so on down to none.  A byte that was never seen after its context
+escapes to the next shorter one, where the bytes that the longer context has
+seen are excluded.  How likely that is, is learned from how often it happens
+in contexts seen as often, at the same place in a word.  Contexts of three to five bytes lie in tables that grow with
+the corpus; all shorter ones fit into one array of fixed size.  Tasks hold that
+array and the most frequent bytes in context, and look all others up by joins.
+A text is coded in lower case, as its words with one space between them and an
+end.
 """
 
 from __future__ import annotations
@@ -16,31 +18,31 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.sinks.stored import stored
 from shoptide.llm.words import hash_words, text_bytes
+from shoptide.sinks.stored import stored
 
-ROWS = 1024
+# Texts are handled together up to so many bytes; a longer one is handled alone.
+SLICE = 1 << 21
 HEAD = 1 << 18
 NODES = 1 << 22
 DEEP = 5
+LONG_CONTEXTS = (3, 4, 5)
 END = 10
 
 
-def _classes() -> np.ndarray:
-    """Letters, space, end, digits and other signs, then first and later bytes of other characters."""
-    found = np.full(256, 29)
-    found[97:123] = np.arange(26)
-    found[32], found[END], found[48:58] = 26, 27, 28
-    found[128:192] = 30 + np.arange(64) % 5
-    found[192:] = 35
-    return found
-
-
-CLASS_OF = _classes()
-CLASSES = 36
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch with a column text into runs of rows of at most SLICE bytes, or of one row."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + SLICE, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
 
 
 def coded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,83 +67,104 @@ def coded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[kept], np.concatenate([[0], np.cumsum(kept)])[bounds[:-1]]
 
 
-def _shares(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Log probability of each byte in each context, given the lower one's for bytes that the context hasn't seen."""
-    total, kinds = counts.sum(axis=1, keepdims=True), (counts > 0).sum(axis=1, keepdims=True)
-    size = np.maximum(total + kinds, 1)
-    escape = np.where(kinds > 0, np.log10(np.maximum(kinds, 1) / size), 0)
-    return np.where(counts > 0, np.log10(np.maximum(counts, 1) / size), escape + lower)
-
-
-def byte_model(counts: np.ndarray) -> np.ndarray:
-    """Log10 probabilities from the counts of each byte (columns) after each context of three classes (rows)."""
-    levels = [counts]
-    for _ in range(3):
-        levels.append(levels[-1].reshape(CLASSES, -1, 256).sum(axis=0))
-    unseen = levels[3] == 0
-    below = np.full((1, 256), -np.log10(max(1, int(unseen.sum()))))
-    for longer, shorter in zip(levels[2::-1], levels[:0:-1], strict=True):
-        # what remains of the shorter context for bytes that the longer one hasn't seen
-        rest = np.empty(longer.shape, dtype=np.float32)
-        repeat = len(shorter)
-        for first in range(0, len(longer), repeat):
-            rows = slice(first, first + repeat)
-            rest[rows] = _shares(np.where(longer[rows] == 0, shorter, 0), below)
-        below = rest
-    return np.concatenate([_shares(counts[i:i + CLASSES ** 2], below[i:i + CLASSES ** 2]).astype(np.float32) for i in range(0, len(counts), CLASSES ** 2)])
-
+def _escaping(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Log10 probability of each byte (columns) in each context (rows), given that in the next shorter context."""
+    seen = counts > 0
+    kinds = seen.sum(axis=1, keepdims=True)
+    size = np.maximum(counts.sum(axis=1, keepdims=True) + kinds, 1)
+    left = np.maximum(1 - np.where(seen, 10.0 ** lower, 0).sum(axis=1, keepdims=True), 1e-12)
+    escape = np.where(kinds > 0, np.log10(np.maximum(kinds, 1) / size) - np.log10(left), 0)
+    return np.where(seen, np.log10(np.maximum(counts, 1) / size), escape + lower)
 
-class Deep(NamedTuple):
-    """Continuations of five bytes (context and byte in one number) and what escaping from a context costs, in log10."""
 
-    nodes: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    escapes: np.ndarray
+def short_model(counts: np.ndarray) -> np.ndarray:
+    """Log10 probabilities from the counts of each byte after each two others, as an array with one axis for each of the three."""
+    one = counts.sum(axis=0)
+    lower = _escaping(one.sum(axis=0, keepdims=True), np.full((1, 256), -np.log10(256)))
+    lower = _escaping(one, lower)
+    return np.stack([_escaping(rows, lower).astype(np.float32) for rows in counts])
 
 
-def _deep_keys(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each byte with the five before it as one number; before a text stand ends."""
-    keys = np.zeros(len(data), dtype=np.uint64)
+def byte_nodes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each byte with the DEEP before it as one number, the byte itself last; before a text stand ends."""
+    nodes = np.zeros(len(data), dtype=np.int64)
     for back in range(DEEP, -1, -1):
         before = np.full(len(data), END, dtype=np.uint8)
-        before[back:] = data[:len(data) - back]
+        before[back:] = data[:max(0, len(data) - back)]
         for place in range(back):
             inside = starts + place
             before[inside[inside < len(data)]] = END
-        keys = (keys << np.uint64(8)) | before
-    return keys
+        nodes = (nodes << 8) | before
+    return nodes
+
+
+def _shortened(node: Column, order: int) -> Column:
+    """A node with only the last order bytes of its context."""
+    return node.bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
+
+
+def _letters(context: Column, order: int) -> Column:
+    """How many bytes of a context follow its last space or end: what comes next depends on the word begun, hardly on those before."""
+    found = F.lit(order)
+    for place in range(order - 1, -1, -1):
+        found = F.when(F.shiftright(context, 8 * place).bitwiseAND(255).isin(32, END), place).otherwise(found)
+    return found
 
 
-def _short_cells(keys: np.ndarray) -> np.ndarray:
-    """The place in the table of short contexts of each number from _deep_keys."""
-    byte = lambda back: ((keys >> np.uint64(8 * back)) & np.uint64(255)).astype(np.int64)
-    return ((CLASS_OF[byte(3)] * CLASSES + CLASS_OF[byte(2)]) * CLASSES + CLASS_OF[byte(1)]) * 256 + byte(0)
+def _step(count: Column) -> Column:
+    """Counts up to four stand alone, larger ones with those of their power of two."""
+    return (F.least(count, F.lit(4)) + F.floor(F.log2(F.greatest(count / 4, F.lit(1))))).cast("int")
 
 
-def deep_model(nodes: np.ndarray, counts: np.ndarray, table: np.ndarray) -> Deep:
-    """Combine the counts of deep continuations with the model of short contexts."""
-    order = np.argsort(nodes)
-    nodes, counts = nodes[order], counts[order].astype(float)
-    contexts, starts, kinds = np.unique(nodes >> np.uint64(8), return_index=True, return_counts=True)
-    if not len(nodes):
-        return Deep(nodes, counts, contexts, counts)
-    size = np.add.reduceat(counts, starts) + kinds
-    excluded = np.add.reduceat(10.0 ** table.ravel()[_short_cells(nodes)], starts)
-    escapes = np.log10(kinds / size) - np.log10(np.maximum(1 - excluded, 1e-4))
-    return Deep(nodes, np.log10(counts / np.repeat(size, kinds)).astype(np.float32), contexts, np.minimum(escapes, 0).astype(np.float32))
+def _escape_rates(contexts: DataFrame) -> DataFrame:
+    """How often a new byte follows contexts of each kind: letters, total_step and kinds_step, with events and new.
 
+    Each byte of the training texts is taken out of its context in turn and
+    counts as new if it occurs there only once.  There are a few thousand kinds at most.
+    """
+    event = lambda kinds, events, new: F.struct((F.col("kinds") - kinds).alias("k"), events.alias("events"), new.alias("new"))
+    events = contexts.where("total > 1").select("letters", _step(F.col("total") - 1).alias("total_step"), F.inline(F.array(
+        event(1, F.col("once"), F.col("once")), event(0, F.col("total") - F.col("once"), F.lit(0).cast("long")))))
+    return events.where("k > 0 and events > 0").groupBy("letters", "total_step", _step(F.col("k")).alias("kinds_step")).agg(
+        F.sum("events").alias("events"), F.sum("new").alias("new"))
 
-def byte_costs(data: np.ndarray, starts: np.ndarray, table: np.ndarray, deep: Deep) -> np.ndarray:
-    """Log10 probability of each byte."""
-    keys, places = np.unique(_deep_keys(data, starts), return_inverse=True)
-    costs = table[_short_cells(keys)].astype(np.float64)
-    if len(deep.nodes):
-        context = np.minimum(np.searchsorted(deep.contexts, keys >> np.uint64(8)), len(deep.contexts) - 1)
-        costs += np.where(deep.contexts[context] == keys >> np.uint64(8), deep.escapes[context], 0)
-        node = np.minimum(np.searchsorted(deep.nodes, keys), len(deep.nodes) - 1)
-        costs = np.where(deep.nodes[node] == keys, deep.shares[node], costs)
-    return costs[places]
+
+def _contexts(nodes: DataFrame, order: int, lower: DataFrame | None) -> DataFrame:
+    """Contexts of order bytes: seen (how often each byte followed), share (of one such time) and escape.
+
+    escape is the log10 of what a byte not seen here keeps of its probability in
+    the next shorter context, whose own contexts are in lower.
+    """
+    counts = nodes.groupBy(_shortened(F.col("node"), order).alias("node")).agg(F.sum("n").alias("n"))
+    if lower is None:
+        counts = counts.withColumn("part", F.lit(0.0))
+    else:
+        parts = lower.select("context", "share", F.explode("seen").alias("byte", "times")).select(
+            (F.shiftleft("context", 8) + F.col("byte")).alias("short"), (F.col("times") * F.col("share")).alias("part"))
+        counts = counts.withColumn("short", _shortened(F.col("node"), order - 1)).join(parts, "short")
+    found = counts.groupBy(F.shiftright("node", 8).alias("context")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("node").bitwiseAND(255).cast("int"), "n"))).alias("seen"),
+        F.sum("n").alias("total"), F.count("*").alias("kinds"), F.count_if(F.col("n") == 1).alias("once"), F.sum("part").alias("covered"))
+    new = F.col("kinds") / (F.col("total") + F.col("kinds"))
+    if lower is not None:
+        found = stored(found.withColumn("letters", _letters(F.col("context"), order)))
+        rates = F.broadcast(_escape_rates(found))
+        found = found.withColumn("total_step", _step(F.col("total"))).withColumn("kinds_step", _step(F.col("kinds"))).join(
+            rates, ["letters", "total_step", "kinds_step"], "left")
+        new = (F.coalesce("new", F.lit(0)) + new) / (F.coalesce("events", F.lit(0)) + 1)
+    escape = F.log10(new) - F.log10(F.greatest(1 - F.col("covered"), F.lit(1e-12)))
+    return stored(found.select("context", "seen", ((1 - new) / F.col("total")).alias("share"), escape.alias("escape")))
+
+
+def _costs(nodes: DataFrame, contexts: list[DataFrame]) -> DataFrame:
+    """Log10 probability (cost) of nodes, whose cost so far is that in a context of two bytes."""
+    for order, known in zip(LONG_CONTEXTS, contexts, strict=True):
+        times = F.try_element_at("seen", F.col("node").bitwiseAND(255).cast("int"))
+        cost = (F.when(F.col("share").isNull(), F.col("cost")).when(times.isNotNull(), F.log10(times * F.col("share")))
+                .otherwise(F.col("escape") + F.col("cost")))
+        nodes = (nodes.withColumn("context", F.shiftright(_shortened(F.col("node"), order), 8)).join(known, "context", "left")
+                 .select("node", cost.alias("cost")))
+    return nodes
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -153,10 +176,12 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 class LanguageModel(NamedTuple):
-    """Byte probabilities, the counts of all training words, those of the most frequent ones, and their totals."""
+    """What training has counted: bytes in context and words, the most frequent ones of both as sorted arrays, and totals."""
 
-    table: np.ndarray
-    deep: Deep
+    short: np.ndarray
+    contexts: list[DataFrame]
+    nodes: np.ndarray
+    node_costs: np.ndarray
     words: DataFrame
     head: np.ndarray
     head_counts: np.ndarray
@@ -165,42 +190,65 @@ class LanguageModel(NamedTuple):
     kinds: int
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Learn from the texts of all rows; a null text is empty."""
+def train(docs: DataFrame, most_nodes: int = NODES, most_words: int = HEAD) -> LanguageModel:
+    """Learn from the texts of all rows; a null text is empty, and repeated rows count each time.
+
+    Up to most_nodes bytes in context and most_words words, the most frequent
+    ones, are looked up within tasks.  These limits change the work, not the scores.
+    Without rows, all bytes are equally likely.
+    """
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n = np.unique(hash_words(batch["text"], fold_case=True).hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
+            for rows in slices(batch):
+                found, n = np.unique(hash_words(rows["text"], fold_case=True).hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, n = np.unique(_deep_keys(*coded_bytes(batch["text"])), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["node", "n"])
+            for rows in slices(batch):
+                found, n = np.unique(byte_nodes(*coded_bytes(rows["text"])), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["node", "n"])
 
     texts = docs.select(F.col("text").cast("string"))
     words = stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     nodes = stored(texts.mapInArrow(count_bytes, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")))
 
-    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, places = np.unique(_short_cells(batch["node"].to_numpy().view(np.uint64)), return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(places, batch["n"].to_numpy()).astype(np.int64))], names=["cell", "n"])
-
-    cells = nodes.mapInArrow(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CLASSES ** 3 * 256)
+    cells = nodes.groupBy(_shortened(F.col("node"), 2).alias("cell")).agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << 24)
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    counts = counts.reshape(-1, 256)
-    table = byte_model(counts).ravel()
-    top = most_frequent(nodes.where("n > 1"), NODES).toArrow()
-    deep = deep_model(top["node"].to_numpy().view(np.uint64), top["n"].to_numpy(), table)
-    n_texts = int(counts[:, END].sum())
+    counts = counts.reshape(256, 256, 256)
+    n_texts = int(counts[:, :, END].sum())
+
+    contexts = [_contexts(nodes, LONG_CONTEXTS[0] - 1, None)]
+    for order in LONG_CONTEXTS:
+        contexts.append(_contexts(nodes, order, contexts[-1]))
+    deepest = contexts[-1].select("context", "share", F.explode("seen").alias("byte", "n"))
+    top = most_frequent(deepest, most_nodes).select(
+        (F.shiftleft("context", 8) + F.col("byte")).alias("node"), F.log10(F.col("n") * F.col("share")).cast("float").alias("cost")).toArrow()
+    by_node = np.argsort(top["node"].to_numpy())
+
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = most_frequent(words, HEAD).toArrow()
+    head = most_frequent(words, most_words).toArrow()
     hashes = head["word"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return LanguageModel(table, deep, words, hashes[order], head["n"].to_numpy()[order], n_texts,
-                         totals[0] + n_texts, totals[1] + (n_texts > 0))
+    by_word = np.argsort(hashes)
+    return LanguageModel(short_model(counts), contexts[1:], top["node"].to_numpy()[by_node], top["cost"].to_numpy()[by_node],
+                         words, hashes[by_word], head["n"].to_numpy()[by_word], n_texts, totals[0] + n_texts, totals[1] + (n_texts > 0))
+
+
+def _found(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted keys are in the sorted keys, and their values (0 for others)."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=bool), np.zeros(len(wanted))
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    known = keys[places] == wanted
+    return known, np.where(known, values[places], 0).astype(np.float64)
+
+
+def _lists(values: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The chosen values of each row; row i has those from bounds[i] to bounds[i + 1]."""
+    offsets = np.concatenate([[0], np.cumsum(chosen)])[bounds]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[chosen].view(np.int64)))
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -208,37 +256,44 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns doc_id, n_tokens (words and one end), n_known (those that training
     has seen), base_score (log10 probability of the tokens by their counts plus
-    one) and score (log10 probability of the text by the byte model).  The most
-    frequent words are looked up in place and all others by a join, so no table
-    that grows with the corpus is sent to every task.
+    one) and score (log10 probability of the text by the byte model).  Repeated
+    rows are scored each, a null text is an empty one, and other columns are ignored.
     """
-    table = docs.sparkSession.sparkContext.broadcast((model.table, model.deep, model.head, model.head_counts))
+    table = docs.sparkSession.sparkContext.broadcast((model.short, model.nodes, model.node_costs, model.head, np.log10(model.head_counts + 1.0)))
     texts_trained = model.texts
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        short, deep, head, counts = table.value
+        _, nodes, costs, head, gains = table.value
+        sums = lambda values, bounds: np.diff(np.concatenate([[0], np.cumsum(values)])[bounds])
         for batch in batches:
-            for first in range(0, batch.num_rows, ROWS):
-                rows = batch.slice(first, ROWS)
+            for rows in slices(batch):
                 data, starts = coded_bytes(rows["text"])
-                scores = np.add.reduceat(byte_costs(data, starts, short, Deep(*deep)), starts)
+                keys, places = np.unique(byte_nodes(data, starts), return_inverse=True)
+                seen, cost = (found[places] for found in _found(nodes, keys, costs))
+                bounds = np.append(starts, len(data))
                 words = hash_words(rows["text"], fold_case=True)
-                places = np.minimum(np.searchsorted(head, words.hashes), max(0, len(head) - 1))
-                common = head[places] == words.hashes if len(head) else np.zeros(len(places), dtype=bool)
-                gains = np.concatenate([[0], np.cumsum(np.where(common, np.log10(counts[places] + 1.0), 0) if len(head) else np.zeros(len(places)))])
-                known = np.concatenate([[0], np.cumsum(common)])
-                rare = np.concatenate([[0], np.cumsum(~common)])[words.bounds]
-                others = pa.LargeListArray.from_arrays(pa.array(rare), pa.array(words.hashes[~common].view(np.int64))).cast(pa.list_(pa.int64()))
+                common, gain = _found(head, words.hashes, gains)
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], rows["row"], pa.array(np.diff(words.bounds) + 1), pa.array(np.diff(known[words.bounds]) + (texts_trained > 0)),
-                     pa.array(np.diff(gains[words.bounds]) + np.log10(texts_trained + 1)), pa.array(scores), others],
-                    names=["doc_id", "row", "n_tokens", "known", "gain", "score", "others"])
+                    [rows["doc_id"], rows["row"], pa.array(np.diff(words.bounds) + 1), pa.array(sums(common, words.bounds) + (texts_trained > 0)),
+                     pa.array(sums(gain, words.bounds) + np.log10(texts_trained + 1)), pa.array(sums(cost, bounds)),
+                     _lists(words.hashes, ~common, words.bounds), _lists(keys[places], ~seen, bounds)],
+                    names=["doc_id", "row", "n_tokens", "known", "gain", "score", "words", "nodes"])
+
+    def add_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        short = table.value[0].ravel()
+        for batch in batches:
+            cost = short[batch["node"].to_numpy() & 0xFFFFFF].astype(np.float64)
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(cost)], names=["node", "cost"])
 
     scanned = stored(docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), F.col("text").cast("string")).mapInArrow(
-        scan, "doc_id long, row long, n_tokens long, known long, gain double, score double, others array<long>"))
-    found = (scanned.select("row", F.explode("others").alias("word")).join(model.words, "word")
+        scan, "doc_id long, row long, n_tokens long, known long, gain double, score double, words array<long>, nodes array<long>"))
+    words = (scanned.select("row", F.explode("words").alias("word")).join(model.words, "word")
              .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_gain")))
-    return scanned.drop("others").join(found, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(model.tokens + model.kinds + 1))).alias("base_score"),
-        "score")
+    rare = scanned.select("row", F.explode("nodes").alias("node"))
+    costs = _costs(rare.select("node").distinct().mapInArrow(add_short, "node long, cost double"), model.contexts)
+    nodes = rare.join(costs, "node").groupBy("row").agg(F.sum("cost").alias("more_score"))
+    added = lambda name: F.coalesce(name, F.lit(0))
+    return scanned.drop("words", "nodes").join(words, "row", "left").join(nodes, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("known") + added("more")).alias("n_known"),
+        (F.col("gain") + added("more_gain") - F.col("n_tokens") * float(np.log10(model.tokens + model.kinds + 1))).alias("base_score"),
+        (F.col("score") + added("more_score")).alias("score"))
