@@ -24,6 +24,8 @@ from shoptide.llm.words import mixed
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 4096
+# Counts are drawn for groups of so many shards first, then for the shards of each group.
+SHARD_GROUP = 4096
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], total: float, most: float) -> DataFrame:
@@ -64,6 +66,23 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return result
 
 
+def _deal(rows: DataFrame, span: int, seed: int) -> DataFrame:
+    """Split the n slots of each row, counted from first, at random over its shards, in runs of span shards."""
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch[batch["n"] > 0].iterrows():
+                shards = np.arange(row["shard"], row["shard"] + row["shards"], span)
+                sizes = np.minimum(span, row["shard"] + row["shards"] - shards)
+                random = np.random.default_rng([seed, int(row["source_key"]) & 0xFFFFFFFFFFFFFFFF, int(row["shard"]), span])
+                counts = random.multinomial(row["n"], sizes / row["shards"])
+                used = np.flatnonzero(counts)
+                yield pd.DataFrame({**row, "shard": shards[used], "shards": sizes[used],
+                                    "first": row["first"] + (counts.cumsum() - counts)[used], "n": counts[used]})
+
+    return rows.mapInPandas(deal, rows.schema)
+
+
 def _slots(sources: DataFrame, block: int, shard_blocks: int, seed: int) -> DataFrame:
     """One row per block that the mix takes: source, shard, pass, block number and how many of its words."""
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("taken") / F.col("source_size"))).otherwise(0)
@@ -74,19 +93,13 @@ def _slots(sources: DataFrame, block: int, shard_blocks: int, seed: int) -> Data
                .withColumn("slots", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / block))
                .withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_blocks)))
 
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.slots:
-                    random = np.random.default_rng([seed, row.source_key & 0xFFFFFFFFFFFFFFFF])
-                    counts = random.multinomial(row.slots, np.full(row.shards, 1 / row.shards))
-                    used = np.flatnonzero(counts)
-                    yield pd.DataFrame({"source_key": row.source_key, "source_size": row.source_size, "blocks": row.blocks, "rest": row.rest,
-                                        "passes": row.passes, "shard": used, "first": (counts.cumsum() - counts)[used], "n": counts[used]})
-
-    kept = "source_key long, source_size long, blocks long, rest long, passes long"
-    drawn = counted.select("source_key", "source_size", "blocks", "rest", "passes", "slots", "shards").mapInPandas(draw, f"{kept}, shard long, first long, n long")
-    slots = drawn.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)))
+    dealt = counted.select("source_key", "source_size", "blocks", "rest", "passes", F.lit(0).cast("long").alias("shard"), "shards",
+                           F.lit(0).cast("long").alias("first"), F.col("slots").alias("n"))
+    # A fixed number of partitions, since adaptive execution would put these few rows, which stand for many slots, into one.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for span in (SHARD_GROUP, 1):
+        dealt = _deal(dealt, span, seed).repartition(tasks, "source_key", "shard")
+    slots = dealt.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)))
 
     @F.pandas_udf("long")
     def block_number(place: pd.Series, full: pd.Series, key: pd.Series, turn: pd.Series) -> pd.Series:
@@ -103,52 +116,63 @@ def _slots(sources: DataFrame, block: int, shard_blocks: int, seed: int) -> Data
                         F.when(turn < F.col("passes"), block).otherwise(F.least(F.lit(block), F.col("rest") - place * block)).alias("words"))
 
 
-def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total: float = 1.5, most: float = 2.0,
+def plan_mix(docs: DataFrame, **options) -> tuple[DataFrame, DataFrame]:
+    """Choose which words of docs (doc_id, text, source) the mix takes; options are those of plan_rows.
+
+    Each row is a document of its own, also if its doc_id is null or repeats.
+    Returns what plan_rows does, with rows numbered anew.
+    """
+    return plan_rows(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source"), **options)
+
+
+def plan_rows(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total: float = 1.5, most: float = 2.0,
              block: int = 256, shard_blocks: int = 4096, seed: int = 17) -> tuple[DataFrame, DataFrame]:
-    """Choose which words of docs (doc_id, text, source) the mix takes.
+    """Choose which words of docs (row, doc_id, text, source) the mix takes; row tells rows apart.
 
-    Returns two tables.  The first has a row per document: doc_id, size (its
+    Returns two tables.  The first has a row per document: row, doc_id, size (its
     words), source_size and target (words of its source, and how many the mix
-    should take of them).  The second has a row per part taken: doc_id, shard,
+    should take of them).  The second has a row per part taken: row, doc_id, shard,
     turn (pass over the source, from 0), start (words of the document before
-    it) and n_words.  A null source is a source, a null text has no words,
-    and repeated rows are separate documents.
+    it) and n_words.  A null source is a source, and a null text has no words.
     """
-    sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-                   .withColumn("place", F.xxhash64(F.lit(seed), "doc_id")).withColumn("bucket", F.pmod("place", F.lit(BUCKETS))))
+    sizes = stored(docs.select("row", "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                               F.xxhash64(F.lit(seed), "doc_id", "text").alias("place")).withColumn("bucket", F.pmod("place", F.lit(BUCKETS))))
     sources = stored(source_targets(sizes, weights, total, most))
     rows = sizes.withColumn("source_key", F.xxhash64("source"))
-    ordered = Window.partitionBy("source_key", "bucket").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy("source_key", "bucket").orderBy("place", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     buckets = rows.groupBy("source_key", "bucket").agg(F.sum("size").alias("in_bucket"))
     earlier = Window.partitionBy("source_key").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("source_key", "bucket", F.coalesce(F.sum("in_bucket").over(earlier), F.lit(0)).alias("bucket_start"))
     placed = (rows.where("size > 0").withColumn("within", F.coalesce(F.sum("size").over(ordered), F.lit(0)))
               .join(buckets, ["source_key", "bucket"]).withColumn("at", F.col("bucket_start") + F.col("within")))
-    parts = placed.select("doc_id", "source_key", "at", "size",
+    parts = placed.select("row", "doc_id", "source_key", "at", "size",
                           F.explode(F.sequence(F.floor(F.col("at") / block), F.floor((F.col("at") + F.col("size") - 1) / block))).alias("block"))
     begin = F.greatest("at", F.col("block") * block)
     end = F.least(F.col("at") + F.col("size"), F.col("block") * block + F.col("words"))
     taken = (parts.join(_slots(sources, block, shard_blocks, seed), ["source_key", "block"]).where(begin < end)
-             .select("doc_id", "shard", "turn", (begin - F.col("at")).alias("start"), (end - begin).alias("n_words")))
+             .select("row", "doc_id", "shard", "turn", (begin - F.col("at")).alias("start"), (end - begin).alias("n_words")))
     named = sources.select(F.col("source_key"), "source_size", "target")
-    return rows.join(named, "source_key").select("doc_id", "size", "source_size", "target"), taken
+    return rows.join(named, "source_key").select("row", "doc_id", "size", "source_size", "target"), taken
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: the columns of docs, with each run of words taken from a document as a row.
 
     A document taken whole keeps its text unchanged; n_chars, if there, is the
-    length of the new text.  Options are those of plan_mix.
+    length of the new text.  Options are those of plan_rows.
     """
-    _, taken = plan_mix(docs, **options)
-    spans = taken.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("turn", "start", "n_words"))).alias("_spans"))
     schema = docs.schema
+    # In a struct of their own, the columns of docs clash with no others.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")))
+    _, taken = plan_rows(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), **options)
+    spans = taken.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("turn", "start", "n_words"))).alias("spans"))
     word = re.compile(WORD)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chosen, texts = [], []
-            for row, (text, spans) in enumerate(zip(batch["text"].to_pylist(), batch["_spans"].to_pylist(), strict=True)):
+            found = pa.RecordBatch.from_arrays(batch["doc"].flatten(), names=schema.names)
+            for row, (text, spans) in enumerate(zip(found["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)):
                 runs: list[list[int]] = []
                 for span in spans:
                     if runs and runs[-1][0] == span["turn"] and runs[-1][2] == span["start"]:
@@ -159,10 +183,10 @@ def mix(docs: DataFrame, **options) -> DataFrame:
                 for _, first, last in runs:
                     chosen.append(row)
                     texts.append(text[begins[first] if first else 0:begins[last] if last < len(begins) else len(text)])
-            rows = batch.take(pa.array(chosen, pa.int64())).drop_columns(["_spans"])
+            rows = found.take(pa.array(chosen, pa.int64()))
             rows = rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(texts, rows.schema.field("text").type))
             if "n_chars" in rows.schema.names:
                 rows = rows.set_column(rows.schema.get_field_index("n_chars"), "n_chars", pa.array(map(len, texts), rows.schema.field("n_chars").type))
             yield rows
 
-    return docs.join(spans, "doc_id").select(*[docs[c] for c in docs.columns], "_spans").mapInArrow(cut, schema)
+    return rows.join(spans, "row").select("doc", "spans").mapInArrow(cut, schema)

@@ -59,8 +59,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, with its source's size and target."""
     sizes, taken = plan_mix(read_table(spark, folder, "documents", ["doc_id", "text", "source"]))
-    parts = taken.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return sizes.join(parts, "doc_id", "left").select(
+    parts = taken.groupBy("row").agg(F.sum("n_words").alias("taken"))
+    return sizes.join(parts, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
