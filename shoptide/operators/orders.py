@@ -247,3 +247,15 @@ def join_misses(routed: DataFrame, band_s: int = DEFAULT_BAND_S) -> DataFrame:
             .select("line_seq", F.col("line_order_id").alias("order_id"),
                     F.when(F.col("headers") == 0, "no_header").otherwise("outside_band").alias("reason"),
                     F.when(F.col("headers") > 0, F.col("gap_s")).cast("bigint").alias("gap_s")))
+
+
+def payments_of(routed: DataFrame) -> DataFrame:
+    """Typed payments from routed changes."""
+    get = lambda name: F.try_element_at(F.col("data"), F.lit(name))
+    create_time = V.text(get("create_time"))
+    return routed.where(F.col("sink_table") == PAYMENT_TOPIC).select(
+        F.col("seq").alias("payment_seq"), V.integer_or_text(get("id")).alias("payment_id"),
+        V.integer_or_text(get("order_id")).alias("pay_order_id"),
+        V.integer_or_text(get("user_id")).alias("pay_user_id"),
+        V.money(get("total_amount")).alias("pay_total_amount"),
+        T.datetime_text_to_seconds(create_time).alias("pay_sec"))

@@ -16,7 +16,7 @@ from shoptide.operators import orders as O
 from shoptide.operators.attribution import last_before
 from shoptide.operators.baskets import item_pairs
 from shoptide.operators.components import components
-from shoptide.plans.change_reports import payments_of, routed_changes
+from shoptide.plans.change_reports import routed_changes
 from shoptide.plans.log_reports import uid_device_links
 from shoptide.sinks.stored import stored
 from shoptide.sources.tables import read_table
@@ -87,7 +87,7 @@ def product_stats(spark: SparkSession, folder: str, window_s: int = 1800) -> Dat
                                        F.col("split_total_amount").alias("amount"), T.datetime_text_to_seconds(F.col("create_time")).alias("sec"))
     lines = O.first_per_key(lines, "detail_id", ["header_seq", "line_seq"]).where("item is not null")
     headers = O.accepted(O.parse_headers(shop)).select("order_id", "header_sec")
-    paid = payments_of(shop).join(headers, F.col("pay_order_id") == F.col("order_id")).where(
+    paid = O.payments_of(shop).join(headers, F.col("pay_order_id") == F.col("order_id")).where(
         F.col("pay_sec").between(F.col("header_sec"), F.col("header_sec") + window_s)).groupBy("order_id").agg(F.min("pay_sec").alias("pay_sec"))
     sold = lines.join(paid, "order_id", "left").select("item", F.inline(F.array(
         F.struct(F.lit("order").alias("kind"), (F.col("sec") * 1000).alias("at"), "amount"),
