@@ -207,12 +207,19 @@ def test_lines_with_another_number_are_repeats(spark):
 def test_short_lines_with_one_common_word_do_not_meet(spark):
     """All lines are made up."""
     names = [a + b for a in "bcdfg" for b in "aeiouy"]  # digits would be read alike
-    texts = [f"the k{name} l{name} m{name} n{name}" for name in names] + ["the kba lba mba other"]
+    lines = [[f"{letter}{name}" for letter in "klmn"] for name in names[:5]]
+    texts = [" ".join([*words[:i], "the", *words[i:]]) for i, words in enumerate(lines)] + ["the kba lba mba other"]
     rows = linededup._sketches(linededup._lines(_docs(spark, texts)), 5).select("line_id", F.explode("keys").alias("bucket"))
     met = rows.groupBy("bucket").agg(F.countDistinct("line_id").alias("n")).where("n > 1").collect()
     assert met and max(r.n for r in met) == 2
 
 
+def test_short_lines_with_letters_changed_in_all_words_but_one_are_repeats(spark):
+    """All lines are made up."""
+    texts = ["garden window market yellow bridge", "gardon windaw market yellaw bridgo"]
+    assert [r.doc_id for r in linededup.repeated_lines(_docs(spark, texts)).collect()] == [1]
+
+
 def test_language_scores(spark):
     texts = _prose(60, 80) + ODD
     model = prediction.train(_docs(spark, texts[:50]))
