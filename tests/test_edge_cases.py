@@ -174,6 +174,12 @@ def _routed(spark, values):
     return C.route_changes(C.valid_changes(raw_rows(spark, values)), rules, len(RULES))
 
 
+def test_column_lists_are_split_once_a_rule(spark):
+    plan = _routed(spark, [change("order_info", "insert", {"id": 1})])._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "map_filter" in line]
+    assert filters and not any("split(" in line for line in filters)
+
+
 def test_change_rejects(spark):
     raw = raw_rows(spark, ['{"type": "insert", "data": {"id": 1}}', change("t", "insert", None),
                            change("t", "insert", {}), '{"table": 5, "data": {"id": 1}}', "junk",
