@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from shoptide.llm import neardup
 from shoptide.llm.neardup import group_near_duplicates
 
 
@@ -58,3 +59,26 @@ def test_large_groups_of_edited_copies(spark):
             texts.append(" ".join(copy))
     texts += [" ".join(f"u{i}v{k}" for k in range(60)) for i in range(50)]
     assert _check(spark, texts, 3, 0.85) <= 2
+
+
+def test_copies_that_are_not_alike_enough_make_few_pairs(spark, monkeypatch):
+    chance = random.Random(7)
+    original = [f"w{chance.randint(0, 5000)}" for _ in range(150)]
+    texts = []
+    for _ in range(150):  # about 0.7 alike to each other, so no pair is a link
+        copy = list(original)
+        for place in chance.sample(range(len(copy)), 5):
+            copy[place] = f"e{chance.randint(0, 10**6)}"
+        texts.append(" ".join(copy))
+    compared, linked_groups = [], neardup.linked_groups
+
+    def counted(members, near, confirm, sketches):
+        def confirmed(pairs):
+            compared.append(pairs.count())
+            return confirm(pairs)
+
+        return linked_groups(members, near, confirmed, sketches)
+
+    monkeypatch.setattr(neardup, "linked_groups", counted)
+    assert _check(spark, texts, 3, 0.85) == 0
+    assert sum(compared) < 2 * len(texts)
